@@ -92,59 +92,61 @@ def segments_intersect_sql(a: str, b: str) -> str:
 # Geodesic circle (Vincenty's direct formula on WGS84)
 # ---------------------------------------------------------------------------
 
-def _vincenty_vertex_sql(phi1: str, lam1: str, s: str, az: str, iterations: int = 8) -> str:
-    """SQL struct(x, y) in degrees of the geodesic end from (phi1, lam1) radians, length s metres, azimuth az radians."""
-    a, b, f = WGS84_A, WGS84_B, WGS84_F
-    ab = (a * a - b * b) / (b * b)
-    # per-vertex terms, built from the inside out so each level stays a plain expression
-    tan_u1 = f"({1 - f!r} * tan({phi1}))"
-    cos_u1 = f"(1 / sqrt(1 + {tan_u1} * {tan_u1}))"
-    sin_u1 = f"({tan_u1} * {cos_u1})"
-    sigma1 = f"atan2({tan_u1}, cos({az}))"
-    sin_alpha = f"({cos_u1} * sin({az}))"
-    cos2_alpha = f"(1 - {sin_alpha} * {sin_alpha})"
-    u2 = f"({cos2_alpha} * {ab!r})"
-    big_a = f"(1 + {u2} / 16384 * (4096 + {u2} * (-768 + {u2} * (320 - 175 * {u2}))))"
-    big_b = f"({u2} / 1024 * (256 + {u2} * (-128 + {u2} * (74 - 47 * {u2}))))"
-    base = f"({s} / ({b!r} * {big_a}))"
-
-    def dsigma(sig: str) -> str:
-        c2m = f"cos(2 * {sigma1} + {sig})"
-        return (
-            f"({big_b} * sin({sig}) * ({c2m} + {big_b} / 4 * (cos({sig}) * (-1 + 2 * {c2m} * {c2m})"
-            f" - {big_b} / 6 * {c2m} * (-3 + 4 * sin({sig}) * sin({sig})) * (-3 + 4 * {c2m} * {c2m}))))"
-        )
-
-    sigma = f"aggregate(sequence(1, {iterations}), {base}, (sg, it) -> {base} + {dsigma('sg')})"
-    return (
-        f"(named_struct('sg', {sigma}, 'su', {sin_u1}, 'cu', {cos_u1}, 'sa', {sin_alpha}, 'c2a', {cos2_alpha},"
-        f" 's1', {sigma1}, 'az', {az}, 'phi1', {phi1}, 'lam1', {lam1}))"
-    )
+def _bind(value_sql: str, var: str, body_sql: str) -> str:
+    """SQL that evaluates ``value_sql`` once, names it ``var`` and returns ``body_sql``."""
+    return f"element_at(transform(array({value_sql}), {var} -> {body_sql}), 1)"
 
 
-def _vincenty_finish_sql(v: str) -> str:
-    f = WGS84_F
-    c2m = f"cos(2 * {v}.s1 + {v}.sg)"
-    x = f"({v}.su * sin({v}.sg) - {v}.cu * cos({v}.sg) * cos({v}.az))"
-    phi2 = f"atan2({v}.su * cos({v}.sg) + {v}.cu * sin({v}.sg) * cos({v}.az), {1 - f!r} * sqrt({v}.sa * {v}.sa + {x} * {x}))"
-    lam = f"atan2(sin({v}.sg) * sin({v}.az), {v}.cu * cos({v}.sg) - {v}.su * sin({v}.sg) * cos({v}.az))"
-    c = f"({f!r} / 16 * {v}.c2a * (4 + {f!r} * (4 - 3 * {v}.c2a)))"
-    big_l = f"({lam} - (1 - {c}) * {f!r} * {v}.sa * ({v}.sg + {c} * sin({v}.sg) * ({c2m} + {c} * cos({v}.sg) * (-1 + 2 * {c2m} * {c2m}))))"
-    return f"named_struct('x', degrees({v}.lam1 + {big_l}), 'y', degrees({phi2}))"
-
-
-def geodesic_ring_sql(lat: str, lon: str, radius: str, sides: int = 64) -> str:
+def geodesic_ring_sql(lat: str, lon: str, radius: str, sides: int = 64, iterations: int = 8) -> str:
     """SQL for a closed ring of ``sides`` vertices at geodesic distance ``radius`` metres from (lat, lon).
 
     Vertex k lies at azimuth 90° + k·360°/sides, clockwise from north, by Vincenty's direct
-    formula on WGS84; the first vertex is repeated at the end and longitudes are not wrapped.
-    The per-row constants are bound once through a one-element ``transform``.
+    formula on WGS84 with a fixed number of iterations; the first vertex is repeated at the
+    end and longitudes are not wrapped. Each intermediate quantity is bound once through a
+    one-element ``transform`` so the expression stays linear in size.
     """
+    a, b, f = WGS84_A, WGS84_B, WGS84_F
+    ab = (a * a - b * b) / (b * b)
     step = 360.0 / sides
-    vertex = _vincenty_vertex_sql("g.phi1", "g.lam1", "g.s", f"radians(90 + k * {step!r})")
-    verts = f"transform(transform(sequence(0, {sides - 1}), k -> {vertex}), v -> {_vincenty_finish_sql('v')})"
-    per_row = f"named_struct('phi1', radians({lat}), 'lam1', radians({lon}), 's', {radius})"
-    return f"element_at(transform(array({per_row}), g -> concat({verts}, slice({verts}, 1, 1))), 1)"
+    row = (
+        f"named_struct('lam1', radians({lon}), 's', CAST({radius} AS DOUBLE), "
+        f"'tu', {1 - f!r} * tan(radians({lat})))"
+    )
+    row2 = "named_struct('lam1', g0.lam1, 's', g0.s, 'tu', g0.tu, 'cu', 1 / sqrt(1 + g0.tu * g0.tu))"
+    row3 = "named_struct('lam1', g1.lam1, 's', g1.s, 'tu', g1.tu, 'cu', g1.cu, 'su', g1.tu * g1.cu)"
+    v1 = (
+        f"transform(sequence(0, {sides - 1}), k -> named_struct('az', radians(90 + k * {step!r}), "
+        f"'s1', atan2(g.tu, cos(radians(90 + k * {step!r}))), 'sa', g.cu * sin(radians(90 + k * {step!r}))))"
+    )
+    v2 = f"transform({v1}, v -> named_struct('az', v.az, 's1', v.s1, 'sa', v.sa, 'c2a', 1 - v.sa * v.sa, 'u2', (1 - v.sa * v.sa) * {ab!r}))"
+    v3 = (
+        f"transform({v2}, v -> named_struct('az', v.az, 's1', v.s1, 'sa', v.sa, 'c2a', v.c2a, "
+        f"'A', 1 + v.u2 / 16384 * (4096 + v.u2 * (-768 + v.u2 * (320 - 175 * v.u2))), "
+        f"'B', v.u2 / 1024 * (256 + v.u2 * (-128 + v.u2 * (74 - 47 * v.u2)))))"
+    )
+    dsig = _bind(
+        "named_struct('c', cos(2 * v.s1 + sg), 'ss', sin(sg), 'cs', cos(sg))", "t",
+        "v.B * t.ss * (t.c + v.B / 4 * (t.cs * (-1 + 2 * t.c * t.c) - v.B / 6 * t.c * (-3 + 4 * t.ss * t.ss) * (-3 + 4 * t.c * t.c)))",
+    )
+    v4 = (
+        f"transform({v3}, v -> named_struct('az', v.az, 's1', v.s1, 'sa', v.sa, 'c2a', v.c2a, "
+        f"'sg', aggregate(sequence(1, {iterations}), g.s / ({b!r} * v.A), (sg, it) -> g.s / ({b!r} * v.A) + {dsig})))"
+    )
+    finish = _bind(
+        "named_struct('c', cos(2 * v.s1 + v.sg), 'ss', sin(v.sg), 'cs', cos(v.sg), 'ca', cos(v.az), 'sn', sin(v.az), "
+        f"'cc', {f!r} / 16 * v.c2a * (4 + {f!r} * (4 - 3 * v.c2a)))",
+        "t",
+        _bind(
+            "named_struct('x', g.su * t.ss - g.cu * t.cs * t.ca, "
+            "'lam', atan2(t.ss * t.sn, g.cu * t.cs - g.su * t.ss * t.ca))",
+            "w",
+            f"named_struct('x', degrees(g.lam1 + w.lam - (1 - t.cc) * {f!r} * v.sa * (v.sg + t.cc * t.ss * (t.c + t.cc * t.cs * (-1 + 2 * t.c * t.c)))), "
+            f"'y', degrees(atan2(g.su * t.cs + g.cu * t.ss * t.ca, {1 - f!r} * sqrt(v.sa * v.sa + w.x * w.x))))",
+        ),
+    )
+    verts = f"transform({v4}, v -> {finish})"
+    body = _bind(verts, "vs", "concat(vs, slice(vs, 1, 1))")
+    return _bind(row, "g0", _bind(row2, "g1", _bind(row3, "g", body)))
 
 
 # ---------------------------------------------------------------------------

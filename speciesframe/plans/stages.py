@@ -67,3 +67,31 @@ class Stages:
 
     def cleaned(self, raw: DataFrame | None = None) -> DataFrame:
         return self.cleaner().clean(self.raw() if raw is None else raw)
+
+
+class SpatialStages(Stages):
+    """Adds the spatial annotation stages on top of the cleaned rows."""
+
+    CARRY = ("species", "tax_id", "occurrenceID", "gbifID")
+
+    def buffers(self, cleaned: DataFrame | None = None) -> DataFrame:
+        from ..operators.spatial import uncertainty_buffers
+
+        return uncertainty_buffers(self.cleaned() if cleaned is None else cleaned)
+
+    def climate(self, buffers: DataFrame) -> DataFrame:
+        from ..operators.spatial import annotate_climate
+
+        return annotate_climate(buffers, self.t.climate_cells)
+
+    def regions(self, buffers: DataFrame) -> DataFrame:
+        from ..operators.spatial import annotate_regions
+
+        return annotate_regions(buffers, self.t.ecoregions)
+
+    def annotated(self, cleaned: DataFrame | None = None) -> DataFrame:
+        from ..operators.spatial import merge_annotations
+
+        rows = self.cleaned() if cleaned is None else cleaned
+        b = self.buffers(rows)
+        return merge_annotations(self.climate(b), self.regions(b), rows)
