@@ -110,3 +110,34 @@ def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Stages(spark, tables_dir)
     raw = s.raw()
     return cl.retention_report(raw, s.cleaned(raw))
+
+
+# Reference SQL (DuckDB, input tables as views): brute-force statements of the filters.
+DROP_BAD_COORDINATES_SQL = """
+SELECT gbifID, taxonKey, decimalLatitude, decimalLongitude FROM occurrence_records
+WHERE decimalLatitude IS NOT NULL AND decimalLongitude IS NOT NULL
+  AND NOT isnan(decimalLatitude) AND NOT isnan(decimalLongitude)
+  AND NOT (decimalLatitude = 0 AND decimalLongitude = 0)
+  AND decimalLatitude BETWEEN -90 AND 90 AND decimalLongitude BETWEEN -180 AND 180
+"""
+
+FILTER_UNCERTAINTY_SQL = """
+SELECT gbifID, taxonKey, coordinateUncertaintyInMeters FROM occurrence_records
+WHERE coordinateUncertaintyInMeters IS NOT NULL AND NOT isnan(coordinateUncertaintyInMeters)
+  AND coordinateUncertaintyInMeters BETWEEN 1000 AND 5000
+"""
+
+DROP_NEAR_CENTROIDS_SQL = f"""
+WITH p AS ({DROP_BAD_COORDINATES_SQL})
+SELECT * FROM p
+WHERE NOT EXISTS (
+  SELECT 1 FROM admin_centroids c
+  WHERE 2 * 6371000 * atan2(
+          sqrt(pow(sin(radians(c.lat - p.decimalLatitude) / 2), 2)
+               + cos(radians(p.decimalLatitude)) * cos(radians(c.lat))
+                 * pow(sin(radians(c.lon - p.decimalLongitude) / 2), 2)),
+          sqrt(1 - pow(sin(radians(c.lat - p.decimalLatitude) / 2), 2)
+               - cos(radians(p.decimalLatitude)) * cos(radians(c.lat))
+                 * pow(sin(radians(c.lon - p.decimalLongitude) / 2), 2))) <= 5000
+)
+"""

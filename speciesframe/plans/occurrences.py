@@ -54,3 +54,18 @@ def occurrences_job(spark: SparkSession, tables_dir: str, limit: int = 150, outp
     out = output_dir or config.run_folder(spark, "occurrences_job")
     s = Stages(spark, tables_dir, limit=limit)
     return run_download(spark, s, s.validated(), out)
+
+
+# Reference SQL (DuckDB, input tables as views).
+CAP_PER_SPECIES_SQL = """
+WITH cur AS (
+  SELECT gbifID, taxonKey,
+         row_number() OVER (PARTITION BY gbifID ORDER BY lastInterpreted DESC, fetched_at DESC) AS v
+  FROM occurrence_records
+),
+ranked AS (
+  SELECT taxonKey, gbifID, row_number() OVER (PARTITION BY taxonKey ORDER BY gbifID) AS rank
+  FROM cur WHERE v = 1
+)
+SELECT taxonKey, gbifID, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 150
+"""

@@ -119,3 +119,14 @@ def range_job(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     rows = spark.read.parquet(f"{out}/range_rows")
     append_table(rows, f"{out}/tables/range_estimates", RANGE_TABLE, "range_estimates")
     return rows
+
+
+# Reference SQL (DuckDB, input tables as views). DuckDB's isnan() misses NaNs with the sign bit
+# set, so NaN is spotted as a value that is neither finite nor infinite.
+CLIMATE_LAYER_CELLS_SQL = """
+WITH c AS (SELECT DISTINCT file_name, x0, y0, dx, dy, nodata, "row", col, value FROM climate_cells)
+SELECT split_part(file_name, '_', 2) AS variable, "row", col,
+       x0 + (col + 0.5) * dx AS lon, y0 - ("row" + 0.5) * dy AS lat,
+       CASE WHEN value = nodata OR (NOT isfinite(value) AND NOT isinf(value)) THEN NULL ELSE value END AS value
+FROM c
+"""

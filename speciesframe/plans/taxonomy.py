@@ -114,3 +114,45 @@ def taxonomy_job(spark: SparkSession, tables_dir: str, page_size: int = 10, max_
     log = GateLog(spark, gate_log_path or f"{out}/gate_log", base=t.gate_history)
     stages = Stages(spark, tables_dir, page_size=page_size, max_pages=max_pages, gate_log=log.read())
     return run_taxonomy(spark, stages.routed(), out, log, run_ts)
+
+
+# Reference SQL (DuckDB, input tables as views) for the queries above that SQL can state directly.
+SCAN_CATALOG_SQL = """
+SELECT tax_id, annotation[-1].accession AS accession, annotation[-1].species AS species
+FROM genome_catalog WHERE annotation_complete = 'Done'
+"""
+
+GATE_NEW_TAXA_SQL = f"""
+WITH scan AS ({SCAN_CATALOG_SQL})
+SELECT * FROM scan s
+WHERE NOT EXISTS (SELECT 1 FROM gate_history g WHERE g.tax_id IS NOT NULL AND g.tax_id = s.tax_id)
+"""
+
+GATE_NEW_ACCESSIONS_SQL = f"""
+WITH scan AS ({SCAN_CATALOG_SQL})
+SELECT * FROM scan s
+WHERE NOT EXISTS (SELECT 1 FROM gate_history g WHERE g.accession IS NOT NULL AND g.accession = s.accession)
+"""
+
+SPECIES_KEYS_SQL = f"""
+WITH scan AS ({SCAN_CATALOG_SQL}),
+w AS (
+  SELECT tax_id, species,
+         string_split_regex(regexp_replace(coalesce(species, ''), '^\\s+|\\s+$', '', 'g'), '\\s+') AS parts
+  FROM scan
+),
+k AS (
+  SELECT tax_id, species,
+         trim(regexp_replace(regexp_replace(array_to_string(parts[1:2], '_'), '[^A-Za-z0-9_]', '_', 'g'), '_+', '_', 'g'), '_')
+           AS species_key
+  FROM w
+)
+SELECT tax_id, species, species_key, 'occ_' || species_key || '.jsonl' AS file_name FROM k
+"""
+
+REVIEW_QUEUE_SQL = """
+SELECT DISTINCT tax_id, accession, species, gbif_usageKey, gbif_matchType, gbif_rank, gbif_scientificName,
+       gbif_status, gbif_confidence, date_seen
+FROM gate_history WHERE status = 'to_check' AND species IS NOT NULL
+ORDER BY species
+"""
