@@ -166,16 +166,20 @@ GROUP BY path, run, stage, base
 """
 
 TRIAGE_TO_CHECK_SQL = """
-WITH t AS (
-  SELECT regexp_extract(path, '^(.*run_ts=[^/]*)', 1) AS run,
-         json_extract_string(line, '$.ena_error') AS ena_error,
-         json_extract_string(line, '$.gbif_matchType') AS gbif_matchType,
-         json_extract_string(line, '$.accession') AS accession,
-         json_extract_string(line, '$.species') AS species,
-         json_extract_string(line, '$.tax_id') AS tax_id
+WITH f AS (
+  SELECT path, CASE WHEN json_valid(line) THEN line END AS doc
   FROM legacy_lines
   WHERE line IS NOT NULL AND regexp_matches(path, 'run_ts=[^/]*/taxonomy/taxonomy_tocheck\\.jsonl$')
 ),
+t AS (
+  SELECT regexp_extract(path, '^(.*run_ts=[^/]*)', 1) AS run,
+         json_extract_string(doc, '$.ena_error') AS ena_error,
+         json_extract_string(doc, '$.gbif_matchType') AS gbif_matchType,
+         json_extract_string(doc, '$.accession') AS accession,
+         json_extract_string(doc, '$.species') AS species,
+         json_extract_string(doc, '$.tax_id') AS tax_id
+  FROM f
+),
 k AS (
   SELECT *, CASE WHEN coalesce(ena_error, '') <> '' THEN 'rerun'
                  WHEN coalesce(gbif_matchType, '') <> '' THEN 'taxonomic_issue' END AS kind

@@ -23,8 +23,15 @@ UPSERT_COLUMNS = ("gbifID", "taxonKey", "lastInterpreted", "fetched_at", "decima
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """File stream over one table, whether it is a folder of part files or a single Parquet file.
+
+    The path is passed as a one-character glob: a plain path makes the file source treat it as
+    the partition base folder, which fails for a single file, while a glob matches either layout.
+    """
     schema = Tables(spark, tables_dir).__getattr__(name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    glob = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(glob)
 
 
 def occurrence_snapshot_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
