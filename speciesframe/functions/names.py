@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 WS = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
+# The same white space as characters: tab, line feed, vertical tab, form feed, carriage return,
+# the file/group/record/unit separators, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove white space at both ends (tabs and carriage returns included)."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    """Remove white space at both ends (tabs and carriage returns included).
+
+    ``btrim`` with an explicit character set runs as a plain scan of both ends, where a
+    regular expression anchored at the end would be tried at every character.
+    """
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def species_key(species: Column) -> Column:

@@ -48,10 +48,16 @@ def stage_of(rel: Column) -> Column:
 
 
 def python_literal_to_json(line: Column) -> Column:
-    """Rewrite the bare keywords None, True and False of a Python literal to JSON (text in quotes is untouched)."""
+    """Rewrite the bare keywords None, True and False of a Python literal to JSON.
+
+    A keyword is rewritten only where a value can stand: after ':', '[', ',' or '(' and before
+    ',', '}', ']' or ')', so the same words inside ordinary text are kept.
+    """
+    # The opening character is captured and written back rather than matched by a lookbehind: a
+    # pattern that starts with a lookbehind is tried at every character and is many times slower.
     out = line
     for word, js in (("None", "null"), ("True", "true"), ("False", "false")):
-        out = F.regexp_replace(out, rf"(?<=[:\[,(]\s{{0,32}}){word}(?=\s*[,}}\])])", js)
+        out = F.regexp_replace(out, rf"([:\[,(]\s{{0,32}}){word}(?=\s*[,}}\])])", rf"$1{js}")
     return out
 
 
