@@ -42,3 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/speciesframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "rows"):
+    """Compute ``df`` once into a Parquet folder under the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan, so each branch reads the
+    written rows instead of recomputing everything upstream, and a lost executor's share is
+    read back rather than recomputed. (``Dataset.checkpoint`` would compute the rows twice:
+    once to count them and once to save them.)
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -142,19 +142,27 @@ def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...
     )
     # ring edges against polygon edges in the cells of the ring's bounding box
     bb = b.withColumn("_xs", F.expr("transform(ring, p -> p.x)")).withColumn("_ys", F.expr("transform(ring, p -> p.y)"))
+    bb = bb.select(*key, "ring", F.array_min("_xs").alias("_minx"), F.array_max("_xs").alias("_maxx"),
+                   F.array_min("_ys").alias("_miny"), F.array_max("_ys").alias("_maxy"))
     cells = bb.select(
-        *key, "ring",
-        F.explode(F.sequence(F.floor(F.array_min("_xs") / cell_deg), F.floor(F.array_max("_xs") / cell_deg))).alias("_cx"),
-        F.sequence(F.floor(F.array_min("_ys") / cell_deg), F.floor(F.array_max("_ys") / cell_deg)).alias("_cys"),
-    ).select(*key, "ring", "_cx", F.explode("_cys").alias("_cy"))
+        *key, "ring", "_minx", "_maxx", "_miny", "_maxy",
+        F.explode(F.sequence(F.floor(F.col("_minx") / cell_deg), F.floor(F.col("_maxx") / cell_deg))).alias("_cx"),
+        F.sequence(F.floor(F.col("_miny") / cell_deg), F.floor(F.col("_maxy") / cell_deg)).alias("_cys"),
+    ).select(*key, "ring", "_minx", "_maxx", "_miny", "_maxy", "_cx", F.explode("_cys").alias("_cy"))
+    # An edge can meet the ring, or have its first vertex inside it, only if its bounding box
+    # overlaps the ring's; that cheap test runs first and skips most edges of the cell.
+    near = ("greatest(pe.x1, pe.x2) >= _minx AND least(pe.x1, pe.x2) <= _maxx"
+            " AND greatest(pe.y1, pe.y2) >= _miny AND least(pe.y1, pe.y2) <= _maxy")
     touch = (
         f"exists(_redges, r -> {segments_intersect_sql('r', 'pe')})"
         f" OR ({parity_sql('_redges', 'pe.x1', 'pe.y1', 'q')})"
     )
     hits = (
         cells.join(edge_cells, ["_cx", "_cy"])
+        .withColumn("_near", F.expr(f"filter(_edges, pe -> {near})"))
+        .filter(F.size("_near") > 0)
         .withColumn("_redges", F.expr(ring_edges_sql("ring")))
-        .select(*key, F.explode(F.expr(f"transform(filter(_edges, pe -> {touch}), pe -> pe.polygon_id)")).alias("polygon_id"))
+        .select(*key, F.explode(F.expr(f"transform(filter(_near, pe -> {touch}), pe -> pe.polygon_id)")).alias("polygon_id"))
     )
     met = centre.unionByName(hits).distinct().join(F.broadcast(attrs), "polygon_id")
     out = met.groupBy(*key).agg(

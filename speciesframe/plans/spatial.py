@@ -66,7 +66,8 @@ def run_spatial(spark: SparkSession, annotated: DataFrame, out: str) -> DataFram
     annotated.write.mode("overwrite").parquet(f"{out}/annotated_rows")
     rows = spark.read.parquet(f"{out}/annotated_rows")
     write_jsonl(rows, f"{out}/spatial/spatial_annotations")
-    summary = summary_rows(rows)
+    summary_rows(rows).write.mode("overwrite").parquet(f"{out}/summary_rows")
+    summary = spark.read.parquet(f"{out}/summary_rows")
     write_jsonl(summary, f"{out}/spatial/spatial_annotations_summary")
     table = [("accession", "string", True), ("species", "string", True), ("tax_id", "bigint", True),
              ("clim_CHELSA", "map<string,struct<mean:double,sd:double,median:double,p5:double,p95:double,min:double,max:double>>", False),

@@ -1,4 +1,7 @@
-"""Lazy building blocks shared by the jobs: each stage's rows as a DataFrame, with no side effects."""
+"""Building blocks shared by the jobs: each stage's rows as a DataFrame.
+
+Stages are lazy, except that the spatial annotation writes the rows it reuses to the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..operators.cleaning import Cleaner
 from ..operators.occurrences import select_occurrences, with_species_key
 from ..operators.taxonomy import gate_new, validate_taxa
@@ -90,8 +94,13 @@ class SpatialStages(Stages):
         return annotate_regions(buffers, self.t.ecoregions)
 
     def annotated(self, cleaned: DataFrame | None = None) -> DataFrame:
+        """Climate and region annotations of the cleaned rows.
+
+        The cleaned rows and their buffers feed several branches (climate, centre test, edge
+        test, attributes), so both are written once to the shared folder instead of being recomputed per branch.
+        """
         from ..operators.spatial import merge_annotations
 
-        rows = self.cleaned() if cleaned is None else cleaned
-        b = self.buffers(rows)
+        rows = materialize(self.cleaned() if cleaned is None else cleaned, "cleaned_rows")
+        b = materialize(self.buffers(rows), "buffer_rows")
         return merge_annotations(self.climate(b), self.regions(b), rows)
