@@ -8,7 +8,7 @@ one row per key, so the left join never duplicates a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import haversine_m
@@ -147,11 +147,30 @@ class Cleaner:
         """Raw rows the cleaning drops, with the first step that dropped each ('dedupe' for location losers)."""
         flagged = self.first_failed_step(raw)
         failed = flagged.filter(F.col("_step").isNotNull())
-        passed = flagged.filter(F.col("_step").isNull())
-        w = Window.partitionBy("species_key", LAT, LON).orderBy(F.col(UNC).asc(), gbif_number().asc())
-        losers = passed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") > 1).withColumn("_step", F.lit("dedupe"))
         cols = [F.col("gbifID").cast("string").alias("gbifID"), F.col("species_key"), F.col("_step").alias("step")]
-        return failed.select(*cols).unionByName(losers.select(*cols))
+        return failed.select(*cols).unionByName(self._location_losers(flagged.filter(F.col("_step").isNull())))
+
+    @staticmethod
+    def _location_losers(passed: DataFrame) -> DataFrame:
+        """Rows that pass every rule but lose their location to a more precise (or smaller-id) record.
+
+        The winning order key per location is a partially aggregated ``min``, joined back to the
+        rows, so a location holding many records is never ranked inside one task. Rows equal to
+        the winner in uncertainty and id are copies of it: all but one of them lose.
+        """
+        loc = ["species_key", LAT, LON]
+        p = passed.select(*loc, F.col("gbifID").cast("string").alias("gbifID"),
+                          F.struct(F.col(UNC).alias("u"), gbif_number().alias("g")).alias("_o"))
+        best = p.groupBy(*loc).agg(F.min("_o").alias("_w"))
+        j = p.join(best, loc)
+        tie = F.col("_o.u").eqNullSafe(F.col("_w.u")) & F.col("_o.g").eqNullSafe(F.col("_w.g"))
+        beaten = j.filter(~tie).select("gbifID", "species_key", F.lit("dedupe").alias("step"))
+        copies = j.filter(tie).groupBy(*loc).agg(F.count(F.lit(1)).alias("_n"), F.min("gbifID").alias("gbifID"))
+        extra = copies.filter(F.col("_n") > 1).select(
+            "gbifID", "species_key", F.lit("dedupe").alias("step"),
+            F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"),
+        ).drop("_copy")
+        return beaten.unionByName(extra)
 
     def stage_counts(self, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         """Rows entering and leaving each step: raw, coordinates, uncertainty, land, centroids, dedupe."""

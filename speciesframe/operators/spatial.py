@@ -164,7 +164,7 @@ def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...
         .withColumn("_redges", F.expr(ring_edges_sql("ring")))
         .select(*key, F.explode(F.expr(f"transform(filter(_near, pe -> {touch}), pe -> pe.polygon_id)")).alias("polygon_id"))
     )
-    met = centre.unionByName(hits).distinct().join(F.broadcast(attrs), "polygon_id")
+    met = centre.unionByName(hits).distinct().join(maybe_broadcast(attrs), "polygon_id")
     out = met.groupBy(*key).agg(
         F.array_sort(F.collect_set("_realm")).alias("realm"),
         F.array_sort(F.collect_set("_biome")).alias("biome"),

@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import EARTH_RADIUS_M, ring_edges_sql
 
-# Largest index (in rows) that is broadcast to every task; larger ones are shuffle-joined.
+# Largest index broadcast to every task, in rows and in estimated bytes; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def maybe_broadcast(index: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``index`` if it has at most ``max_rows`` rows (a count of the small layer-derived table)."""
-    return F.broadcast(index) if index.count() <= max_rows else index
+def maybe_broadcast(index: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``index`` only if its measured size allows, otherwise leave it to a shuffle join.
+
+    One aggregate over the (layer-derived) index gives its row count and the length of each
+    row written as JSON, which is close to the row's in-memory size; an index row can hold a
+    long list of edges, so the row count alone would not bound it.
+    """
+    size = index.select(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.to_json(F.struct(*index.columns)))).alias("b")
+    ).first()
+    fits = size["n"] <= max_rows and (size["b"] or 0) <= max_bytes
+    return F.broadcast(index) if fits else index
 
 
 def polygon_edges(layer: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:

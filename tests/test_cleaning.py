@@ -139,3 +139,17 @@ def test_retention_report(spark):
     cleaned = spark.createDataFrame([("a_b",), ("g_h",)], "species_key string")
     got = sorted(tuple(r) for r in retention_report(raw, cleaned).collect())
     assert got == [("a b", 3, 1, 33.33), ("c d", 1, 0, 0.0), ("e f", 1, 0, 0.0), ("g h", 0, 1, 0.0)]
+
+
+def test_location_losers_count_copies_of_the_winner(spark):
+    cents = spark.createDataFrame([("X", "0", -50.0, -50.0)], "iso3 string, level string, lat double, lon double")
+    cl = Cleaner(land(spark), cents)
+    # one busy location: the winner (id 3, 1000 m) three times, a tie on uncertainty with a larger id, others worse
+    rows = [(3, "a", 1.0, 1.0, 1000.0)] * 3 + [(4, "a", 1.0, 1.0, 1000.0), (1, "a", 1.0, 1.0, 2000.0),
+                                               (2, "a", 1.0, 1.0, 2000.0), (2, "a", 1.0, 1.0, 2000.0)]
+    rows += [(7, "a", 2.0, 2.0, 1500.0), (8, "b", 1.0, 1.0, 1500.0), (9, "b", 1.0, 1.0, 1500.0)]
+    raw = spark.createDataFrame(rows, PTS_SCHEMA)
+    got = sorted((r.gbifID, r.species_key, r.step) for r in cl.rejects(raw).collect())
+    assert got == sorted([("3", "a", "dedupe")] * 2 + [("4", "a", "dedupe"), ("1", "a", "dedupe"), ("2", "a", "dedupe"),
+                                                       ("2", "a", "dedupe"), ("9", "b", "dedupe")])
+    assert sorted(r.gbifID for r in cl.clean(raw).collect()) == [3, 7, 8]
