@@ -109,10 +109,16 @@ def cap_per_taxon(records: DataFrame, n: int = 150) -> DataFrame:
     )
 
 
-def occurrence_status(validated: DataFrame, records: DataFrame, output_dir: str, limit: int = 150) -> DataFrame:
-    """Per validated taxon row: SUCCESS with its record count and file path, or FAILURE with an error."""
+def occurrence_status(validated: DataFrame, records: DataFrame, output_dir: str, limit: int = 150,
+                      capped: DataFrame | None = None) -> DataFrame:
+    """Per validated taxon row: SUCCESS with its record count and file path, or FAILURE with an error.
+
+    ``capped`` is the output of :func:`records_by_usage_key` when the caller already has it, so
+    the occurrence snapshot is not reduced to current versions a second time.
+    """
     taxa = validated.select("accession", "tax_id", "species", "gbif_usageKey")
-    capped = records_by_usage_key(records, taxa.filter(F.col("gbif_usageKey").isNotNull()), limit)
+    if capped is None:
+        capped = records_by_usage_key(records, taxa.filter(F.col("gbif_usageKey").isNotNull()), limit)
     counts = capped.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
     j = taxa.join(counts, taxa["gbif_usageKey"] == counts["_key"], "left")
     blank = F.col("species").isNull() | (F.trim(F.col("species")) == "")

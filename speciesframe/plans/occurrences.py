@@ -35,12 +35,21 @@ def download_summary(spark: SparkSession, tables_dir: str, limit: int = 150) ->
 
 
 def run_download(spark: SparkSession, stages: Stages, validated: DataFrame, out: str) -> DataFrame:
-    """Write raw files per species, status rows, dead letters (only when there are failures) and the summary."""
-    raw = stages.raw(validated)
+    """Write raw files per species, status rows, dead letters (only when there are failures) and the summary.
+
+    The validated taxa and their capped records are written once and feed both the raw files
+    and the status rows, so neither the taxonomy stages nor the snapshot reduction run twice.
+    """
+    validated = config.materialize(validated, "validated_rows")
+    taxa = validated.filter(F.col("gbif_usageKey").isNotNull())
+    capped = config.materialize(occ.records_by_usage_key(stages.t.occurrence_records, taxa, stages.limit),
+                                "capped_records")
+    raw = occ.with_species_key(occ.raw_layout(taxa, capped))
     raw.write.mode("overwrite").parquet(f"{out}/raw_rows")
     rows = spark.read.parquet(f"{out}/raw_rows")
     write_per_species(rows, f"{out}/occurrences/raw")
-    status = occ.occurrence_status(validated, stages.t.occurrence_records, f"{out}/occurrences/raw", stages.limit)
+    status = occ.occurrence_status(validated, stages.t.occurrence_records, f"{out}/occurrences/raw", stages.limit,
+                                   capped=capped)
     status.write.mode("overwrite").parquet(f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
     write_jsonl(status.filter(F.col("status") == "SUCCESS"), f"{out}/occurrences/status")
