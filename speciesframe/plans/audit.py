@@ -142,7 +142,8 @@ def summary_reload_job(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 # Reference SQL (DuckDB, input tables as views).
-SPECIES_FROM_PATHS_SQL = """
+# Lines of the occ_*.jsonl files directly in a run's raw or cleaned occurrence folder, with run and stage.
+STAGE_FILE_LINES_SQL = """
 WITH f AS (
   SELECT path, line, regexp_extract(path, '^(.*run_ts=[^/]*)', 1) AS run FROM legacy_lines
 ),
@@ -157,6 +158,9 @@ s AS (
               WHEN regexp_matches(rel, '^occurrences/cleaned/[^/]*$') THEN 'cleaned' END AS stage
   FROM g WHERE regexp_matches(base, '^occ_.*\\.jsonl$')
 )
+"""
+
+SPECIES_FROM_PATHS_SQL = STAGE_FILE_LINES_SQL + """
 SELECT path, run, stage,
        CASE WHEN regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) = '' THEN 'Unknown species'
             ELSE replace(regexp_extract(base, '^occ_(.*)\\.jsonl$', 1), '_', ' ') END AS species,
@@ -165,6 +169,13 @@ FROM s WHERE stage IS NOT NULL
 GROUP BY path, run, stage, base
 """
 
+# The occ_*.jsonl files of the raw and cleaned stages, with the file key and whether the file is empty.
+LIST_STAGE_FILES_SQL = STAGE_FILE_LINES_SQL + """
+SELECT path, run, stage, regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) AS file_key, count(line) = 0 AS empty
+FROM s WHERE stage IS NOT NULL
+GROUP BY path, run, stage, base
+"""
+
 TRIAGE_TO_CHECK_SQL = """
 WITH f AS (
   SELECT path, CASE WHEN json_valid(line) THEN line END AS doc
