@@ -206,3 +206,52 @@ SELECT path, json_extract_string(line, '$.gbifID') AS gbifID,
 FROM legacy_lines
 WHERE line IS NOT NULL AND regexp_matches(path, 'run_ts=[^/]*/occurrences/cleaned/occ_[^/]*\\.jsonl$')
 """
+
+
+def _species_key_sql(expr: str) -> str:
+    """SQL for the species key of ``expr``: first two words joined by '_', other characters as '_'."""
+    words = f"string_split_regex(regexp_replace(coalesce({expr}, ''), '^\\s+|\\s+$', '', 'g'), '\\s+')"
+    joined = f"array_to_string({words}[1:2], '_')"
+    return f"trim(regexp_replace(regexp_replace({joined}, '[^A-Za-z0-9_]', '_', 'g'), '_+', '_', 'g'), '_')"
+
+
+def _json_field_sql(field: str) -> str:
+    return f"json_extract_string(CASE WHEN json_valid(line) THEN line END, '$.{field}')"
+
+
+# Per run and species key: membership of the five stage sets and the gaps between stages. Summary
+# lines are Python literals, so their species is read from the quoted value after 'species':.
+AUDIT_STAGE_GAPS_SQL = STAGE_FILE_LINES_SQL + f""",
+r AS (
+  SELECT run, line, substr(path, length(run) + 2) AS rel FROM f WHERE run <> '' AND line IS NOT NULL
+),
+val AS (SELECT run, {_json_field_sql('species')} AS species FROM r WHERE rel = 'taxonomy/taxonomy_validated.jsonl'),
+dead AS (SELECT run, {_json_field_sql('species')} AS species FROM r WHERE rel = 'occurrences/raw/dead_records.jsonl'),
+summ AS (
+  SELECT run,
+         CASE WHEN regexp_matches(line, '''species'':\\s*''') THEN regexp_extract(line, '''species'':\\s*''([^'']*)''', 1)
+              WHEN regexp_matches(line, '''species'':\\s*"') THEN regexp_extract(line, '''species'':\\s*"([^"]*)"', 1)
+         END AS species
+  FROM r WHERE rel = 'spatial/spatial_annotations_summary.jsonl'
+),
+sets AS (
+  SELECT run, {_species_key_sql('species')} AS species_key, 'expected' AS s FROM val
+    WHERE species IS NOT NULL AND trim(species) <> ''
+  UNION ALL SELECT DISTINCT run, regexp_extract(base, '^occ_(.*)\\.jsonl$', 1), stage FROM s WHERE stage IS NOT NULL
+  UNION ALL SELECT run, {_species_key_sql('species')}, 'dead' FROM dead WHERE species IS NOT NULL
+  UNION ALL SELECT run, {_species_key_sql('species')}, 'spatial' FROM summ WHERE species IS NOT NULL
+),
+flags AS (
+  SELECT run, species_key, bool_or(s = 'expected') AS e, bool_or(s = 'raw') AS rw, bool_or(s = 'dead') AS d,
+         bool_or(s = 'cleaned') AS c, bool_or(s = 'spatial') AS sp
+  FROM sets GROUP BY run, species_key
+)
+SELECT run, species_key, e AS expected, rw AS raw, d AS dead, c AS cleaned, sp AS spatial,
+       e AND NOT rw AS download_gap, e AND NOT rw AND NOT d AS uncaptured_gap, rw AND NOT c AS cleaning_gap,
+       c AND NOT sp AS spatial_gap, (e AND NOT rw) OR (rw AND NOT c) OR (c AND NOT sp) AS missed
+FROM flags
+"""
+
+MISSED_SPECIES_SQL = f"""
+SELECT run, species_key FROM ({AUDIT_STAGE_GAPS_SQL}) WHERE missed
+"""
