@@ -255,3 +255,48 @@ FROM flags
 MISSED_SPECIES_SQL = f"""
 SELECT run, species_key FROM ({AUDIT_STAGE_GAPS_SQL}) WHERE missed
 """
+
+# Validated lines of each run whose species key is in the missed set or one of the three gaps.
+RERUN_WORKLISTS_SQL = f"""
+WITH g AS ({AUDIT_STAGE_GAPS_SQL}),
+lists AS (
+  SELECT run, species_key, 'missed' AS list FROM g WHERE missed
+  UNION ALL SELECT run, species_key, 'download' FROM g WHERE download_gap
+  UNION ALL SELECT run, species_key, 'cleaning' FROM g WHERE cleaning_gap
+  UNION ALL SELECT run, species_key, 'spatial' FROM g WHERE spatial_gap
+),
+runs AS (SELECT path, line, regexp_extract(path, '^(.*run_ts=[^/]*)', 1) AS run FROM legacy_lines),
+v AS (
+  SELECT run, {_json_field_sql('accession')} AS accession, {_json_field_sql('species')} AS species,
+         {_json_field_sql('tax_id')} AS tax_id
+  FROM runs
+  WHERE run <> '' AND line IS NOT NULL AND substr(path, length(run) + 2) = 'taxonomy/taxonomy_validated.jsonl'
+)
+SELECT v.run, l.list, v.accession, v.species, v.tax_id
+FROM v JOIN lists l ON v.run = l.run AND {_species_key_sql('v.species')} = l.species_key
+"""
+
+# Seven counts per run that has any line: expected species, missed (with both triage kinds) and the gaps.
+AUDIT_SUMMARY_SQL = f"""
+WITH g AS ({AUDIT_STAGE_GAPS_SQL}),
+runs AS (
+  SELECT DISTINCT run FROM (SELECT regexp_extract(path, '^(.*run_ts=[^/]*)', 1) AS run FROM legacy_lines) WHERE run <> ''
+),
+gc AS (
+  SELECT run, count(*) FILTER (WHERE expected) AS e, count(*) FILTER (WHERE missed) AS m,
+         count(*) FILTER (WHERE download_gap) AS dg, count(*) FILTER (WHERE cleaning_gap) AS cg,
+         count(*) FILTER (WHERE spatial_gap) AS sg
+  FROM g GROUP BY run
+),
+t AS (
+  SELECT run, count(*) FILTER (WHERE kind = 'taxonomic_issue') AS ti, count(*) FILTER (WHERE kind = 'rerun') AS tr
+  FROM ({TRIAGE_TO_CHECK_SQL}) GROUP BY run
+)
+SELECT runs.run,
+       CAST(coalesce(e, 0) AS BIGINT) AS total_species_in_run,
+       CAST(coalesce(m, 0) + coalesce(ti, 0) + coalesce(tr, 0) AS BIGINT) AS total_species_missed_in_pipeline,
+       CAST(coalesce(ti, 0) AS BIGINT) AS taxonomy_issues, CAST(coalesce(tr, 0) AS BIGINT) AS taxonomy_ena_rerun,
+       CAST(coalesce(dg, 0) AS BIGINT) AS rerun_occs_download, CAST(coalesce(cg, 0) AS BIGINT) AS rerun_occs_cleaning,
+       CAST(coalesce(sg, 0) AS BIGINT) AS rerun_spatial_issues
+FROM runs LEFT JOIN gc ON runs.run = gc.run LEFT JOIN t ON runs.run = t.run
+"""

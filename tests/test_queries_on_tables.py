@@ -28,12 +28,13 @@ WITH_SQL = [
     (audit.list_stage_files, audit.LIST_STAGE_FILES_SQL),
     (audit.audit_stage_gaps, audit.AUDIT_STAGE_GAPS_SQL),
     (audit.missed_species, audit.MISSED_SPECIES_SQL),
+    (audit.rerun_worklists, audit.RERUN_WORKLISTS_SQL),
+    (audit.audit_summary, audit.AUDIT_SUMMARY_SQL),
     (audit.triage_to_check, audit.TRIAGE_TO_CHECK_SQL),
     (audit.normalize_license, audit.NORMALIZE_LICENSE_SQL),
 ]
 
 JOBS = [
-    audit.rerun_worklists, audit.audit_summary,
     audit.read_species_files, audit.read_legacy_summaries, cleaning.keep_on_land, cleaning.dedupe_occurrences,
     cleaning.cleaning_stage_counts, cleaning.cleaning_rejects, cleaning.retention_report, genes.lookup_gtf_urls,
     genes.stage_gtf, genes.parse_gtf, genes.gtf_skipped_lines, genes.gene_biotype_counts, genes.gtf_file_status,
