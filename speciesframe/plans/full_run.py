@@ -10,6 +10,7 @@ from ..operators import genes as gn
 from ..operators import provenance as pv
 from ..operators import ranges as rg
 from ..operators import summaries as sm
+from ..sources.gtf_lines import distinct_lines
 from ..sources.io import GateLog, append_table, write_jsonl
 from . import audit as audit_plans
 from .cleaning import run_cleaning
@@ -63,7 +64,7 @@ def full_run(spark: SparkSession, tables_dir: str, page_size: int = 10, max_page
     status = gn.stage_gtf(gn.lookup_gtf_urls(validated, t.genome_catalog), t.staged_gtf, t.gtf_lines)
     status.write.mode("overwrite").parquet(f"{out}/staging_status_rows")
     manifest = spark.read.parquet(f"{out}/staging_status_rows").filter(F.col("status") == "DOWNLOADED").drop("status")
-    append_table(gn.load_genes(manifest, t.gtf_lines), f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
+    append_table(gn.load_genes(manifest, distinct_lines(t.gtf_lines)), f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
                  cluster_by=("accession", "record_type", "gene_biotype"))
     counts.append(("genes", spark.read.parquet(f"{out}/tables/gene_annotations").count()))
 

@@ -9,7 +9,7 @@ from .. import config
 from ..functions.gtf import GTF_KEYS
 from ..operators import genes as gn
 from ..operators import provenance as pv
-from ..sources.gtf_lines import parse_lines, skipped_lines
+from ..sources.gtf_lines import distinct_lines, parse_lines, skipped_lines
 from ..sources.io import append_table, write_jsonl
 from ..tables import Tables
 from .stages import Stages
@@ -48,7 +48,7 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
     status.write.mode("overwrite").parquet(f"{out}/staging_status_rows")
     status = spark.read.parquet(f"{out}/staging_status_rows")
     manifest = status.filter(F.col("status") == "DOWNLOADED").drop("status")
-    files = t.gtf_lines.join(manifest.select("gtf_url", "accession").distinct(), "gtf_url")
+    files = distinct_lines(t.gtf_lines).join(manifest.select("gtf_url", "accession").distinct(), "gtf_url")
     (
         files.select(F.concat(F.col("accession"), F.lit(".gtf.gz")).alias("gtf_file"), "line_no",
                      F.col("line").cast("string").alias("value"))
@@ -62,12 +62,12 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
 
 def parse_gtf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of every annotation file line."""
-    return parse_lines(Tables(spark, tables_dir).gtf_lines)
+    return parse_lines(distinct_lines(Tables(spark, tables_dir).gtf_lines))
 
 
 def gtf_skipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotation file lines that give no feature row, with the reason."""
-    return skipped_lines(Tables(spark, tables_dir).gtf_lines)
+    return skipped_lines(distinct_lines(Tables(spark, tables_dir).gtf_lines))
 
 
 def gene_biotype_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,18 +82,18 @@ def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
     manifest = manifest_rows(spark, tables_dir)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest_rows")
     manifest = spark.read.parquet(f"{out}/manifest_rows")
-    genes = gn.load_genes(manifest, t.gtf_lines)
+    genes = gn.load_genes(manifest, distinct_lines(t.gtf_lines))
     genes.write.mode("overwrite").parquet(f"{out}/gene_rows")
     rows = spark.read.parquet(f"{out}/gene_rows")
     append_table(rows, f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
                  cluster_by=("accession", "record_type", "gene_biotype"))
-    write_jsonl(gn.gtf_file_status(manifest, t.gtf_lines), f"{out}/gtf_file_status")
+    write_jsonl(gn.gtf_file_status(manifest, distinct_lines(t.gtf_lines)), f"{out}/gtf_file_status")
     return rows
 
 
 def gtf_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per manifest file: SUCCESS, EMPTY or FAILED."""
-    return gn.gtf_file_status(manifest_rows(spark, tables_dir), Tables(spark, tables_dir).gtf_lines)
+    return gn.gtf_file_status(manifest_rows(spark, tables_dir), distinct_lines(Tables(spark, tables_dir).gtf_lines))
 
 
 def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv.PORTAL_PREFIX,

@@ -104,3 +104,14 @@ def test_parse_annotation_lines(spark):
     assert (got[4].transcript_id, got[4].tag, got[4].gene_id) == ("T1", "basic", None)
     reasons = {r.line_no: r.reason for r in skipped_lines(df).collect()}
     assert reasons == {1: "comment", 2: "blank", 5: "short", 6: "undecodable"}
+
+
+def test_copied_annotation_lines_count_once(spark, scratch):
+    from speciesframe.plans import genes
+
+    url = "https://example.org/species/Alpha_beta/GCA_000002.1/geneset/2024/a.gtf.gz"
+    gene = b"1\tsrc\tgene\t1\t9\t.\t+\t.\tgene_id \"G1\";"
+    rows = [(url, 1, b"#c"), (url, 1, b"#c"), (url, 2, gene), (url, 2, gene), (url, 3, gene)]
+    spark.createDataFrame(rows, "gtf_url string, line_no long, line binary").write.parquet(f"{scratch}/gtf_lines.parquet")
+    assert sorted(r.line_no for r in genes.parse_gtf(spark, scratch).collect()) == [2, 3]
+    assert [(r.line_no, r.reason) for r in genes.gtf_skipped_lines(spark, scratch).collect()] == [(1, "comment")]
