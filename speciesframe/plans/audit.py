@@ -169,6 +169,23 @@ FROM s WHERE stage IS NOT NULL
 GROUP BY path, run, stage, base
 """
 
+# Per run and species of the old raw and cleaned files: lines in each stage and the percentage kept.
+CLEANING_SUMMARY_SQL = STAGE_FILE_LINES_SQL + """,
+k AS (
+  SELECT run, stage, line,
+         CASE WHEN regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) = '' THEN 'Unknown species'
+              ELSE replace(regexp_extract(base, '^occ_(.*)\\.jsonl$', 1), '_', ' ') END AS species
+  FROM s WHERE stage IS NOT NULL
+),
+c AS (
+  SELECT run, species, count(line) FILTER (WHERE stage = 'raw') AS t, count(line) FILTER (WHERE stage = 'cleaned') AS r
+  FROM k GROUP BY run, species
+)
+SELECT run, species, CAST(t AS BIGINT) AS total_records, CAST(r AS BIGINT) AS retained_records,
+       CASE WHEN t = 0 THEN 0.0 ELSE round_even(100.0 * r / t, 2) END AS percent_retained
+FROM c
+"""
+
 # The occ_*.jsonl files of the raw and cleaned stages, with the file key and whether the file is empty.
 LIST_STAGE_FILES_SQL = STAGE_FILE_LINES_SQL + """
 SELECT path, run, stage, regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) AS file_key, count(line) = 0 AS empty

@@ -30,6 +30,7 @@ WITH_SQL = [
     (audit.missed_species, audit.MISSED_SPECIES_SQL),
     (audit.rerun_worklists, audit.RERUN_WORKLISTS_SQL),
     (audit.audit_summary, audit.AUDIT_SUMMARY_SQL),
+    (audit.cleaning_summary_job, audit.CLEANING_SUMMARY_SQL),
     (audit.triage_to_check, audit.TRIAGE_TO_CHECK_SQL),
     (audit.normalize_license, audit.NORMALIZE_LICENSE_SQL),
 ]
