@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.gtf import GTF_KEYS
+from ..functions.names import WS_CHARS
 from ..operators import genes as gn
 from ..operators import provenance as pv
 from ..sources.gtf_lines import distinct_lines, parse_lines, skipped_lines
@@ -107,3 +108,36 @@ def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv
     write_jsonl(rows, f"{out}/provenance")
     append_table(rows, f"{out}/tables/provenance", PROVENANCE_TABLE, "provenance")
     return rows
+
+
+# Reference SQL (DuckDB, input tables as views) for the line parsing. White space is the set of
+# functions.names.WS_CHARS written as one RE2 character class.
+_WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS) + "]"
+
+_CLASSIFIED_LINES_SQL = f"""
+WITH l AS (SELECT DISTINCT gtf_url, line_no, line FROM gtf_lines),
+d AS (SELECT gtf_url, line_no, try(decode(line)) AS text FROM l),
+t AS (SELECT gtf_url, line_no, text, regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM d),
+c AS (
+  SELECT gtf_url, line_no, s, string_split(s, chr(9)) AS parts,
+         CASE WHEN text IS NULL THEN 'undecodable' WHEN s = '' THEN 'blank' WHEN starts_with(s, '#') THEN 'comment'
+              WHEN len(string_split(s, chr(9))) < 9 THEN 'short' END AS reason
+  FROM t
+)
+"""
+
+GTF_SKIPPED_LINES_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT gtf_url, line_no, reason FROM c WHERE reason IS NOT NULL
+"""
+
+PARSE_GTF_SQL = _CLASSIFIED_LINES_SQL + f""",
+p AS (
+  SELECT gtf_url, line_no, parts[3] AS record_type,
+         [string_split_regex(regexp_replace(i, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+')
+          FOR i IN string_split(parts[9], ';')] AS items
+  FROM c WHERE reason IS NULL
+)
+SELECT gtf_url, line_no, nullif(regexp_extract(gtf_url, '([^/]+)/geneset/', 1), '') AS accession, record_type,
+       {", ".join(f"replace([x[2] FOR x IN items IF len(x) = 2 AND x[1] = '{k}'][-1], '\"', '') AS {k}" for k in GTF_KEYS)}
+FROM p
+"""
