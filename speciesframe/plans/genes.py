@@ -141,3 +141,9 @@ SELECT gtf_url, line_no, nullif(regexp_extract(gtf_url, '([^/]+)/geneset/', 1),
        {", ".join(f"replace([x[2] FOR x IN items IF len(x) = 2 AND x[1] = '{k}'][-1], '\"', '') AS {k}" for k in GTF_KEYS)}
 FROM p
 """
+
+GENE_BIOTYPE_COUNTS_SQL = f"""
+SELECT accession, record_type, gene_biotype, CAST(count(*) AS BIGINT) AS features,
+       CAST(count(DISTINCT gene_id) AS BIGINT) AS genes
+FROM ({PARSE_GTF_SQL}) GROUP BY accession, record_type, gene_biotype
+"""

@@ -33,6 +33,7 @@ WITH_SQL = [
     (audit.cleaning_summary_job, audit.CLEANING_SUMMARY_SQL),
     (genes.parse_gtf, genes.PARSE_GTF_SQL),
     (genes.gtf_skipped_lines, genes.GTF_SKIPPED_LINES_SQL),
+    (genes.gene_biotype_counts, genes.GENE_BIOTYPE_COUNTS_SQL),
     (audit.triage_to_check, audit.TRIAGE_TO_CHECK_SQL),
     (audit.normalize_license, audit.NORMALIZE_LICENSE_SQL),
 ]
@@ -40,7 +41,7 @@ WITH_SQL = [
 JOBS = [
     audit.read_species_files, audit.read_legacy_summaries, cleaning.keep_on_land, cleaning.dedupe_occurrences,
     cleaning.cleaning_stage_counts, cleaning.cleaning_rejects, cleaning.retention_report, genes.lookup_gtf_urls,
-    genes.stage_gtf, genes.gene_biotype_counts, genes.gtf_file_status,
+    genes.stage_gtf, genes.gtf_file_status,
     occurrences.select_occurrences, occurrences.occurrence_status, occurrences.download_summary,
     spatial.uncertainty_buffers, spatial.merge_annotations, spatial.ecoregion_species_counts,
     taxonomy.enrich_lineage, taxonomy.route_names, taxonomy.gate_log_append, taxonomy.limit_catalog,
