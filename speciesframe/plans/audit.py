@@ -186,6 +186,21 @@ SELECT run, species, CAST(t AS BIGINT) AS total_records, CAST(r AS BIGINT) AS re
 FROM c
 """
 
+# Every non-null line of the old raw and cleaned files as typed columns, tagged with run, stage and species.
+READ_SPECIES_FILES_SQL = STAGE_FILE_LINES_SQL + """
+SELECT path, run, stage,
+       CASE WHEN regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) = '' THEN 'Unknown species'
+            ELSE replace(regexp_extract(base, '^occ_(.*)\\.jsonl$', 1), '_', ' ') END AS species,
+       json_extract_string(line, '$.accession') AS accession, json_extract_string(line, '$.tax_id') AS tax_id,
+       json_extract_string(line, '$.gbifID') AS gbifID,
+       TRY_CAST(TRY_CAST(json_extract_string(line, '$.gbif_usageKey') AS DECIMAL(38, 0)) AS BIGINT) AS gbif_usageKey,
+       TRY_CAST(json_extract_string(line, '$.decimalLatitude') AS DOUBLE) AS decimalLatitude,
+       TRY_CAST(json_extract_string(line, '$.decimalLongitude') AS DOUBLE) AS decimalLongitude,
+       TRY_CAST(json_extract_string(line, '$.coordinateUncertaintyInMeters') AS DOUBLE) AS coordinateUncertaintyInMeters,
+       json_extract_string(line, '$.license') AS license
+FROM s WHERE stage IS NOT NULL AND line IS NOT NULL
+"""
+
 # The occ_*.jsonl files of the raw and cleaned stages, with the file key and whether the file is empty.
 LIST_STAGE_FILES_SQL = STAGE_FILE_LINES_SQL + """
 SELECT path, run, stage, regexp_extract(base, '^occ_(.*)\\.jsonl$', 1) AS file_key, count(line) = 0 AS empty

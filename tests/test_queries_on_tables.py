@@ -31,6 +31,7 @@ WITH_SQL = [
     (audit.rerun_worklists, audit.RERUN_WORKLISTS_SQL),
     (audit.audit_summary, audit.AUDIT_SUMMARY_SQL),
     (audit.cleaning_summary_job, audit.CLEANING_SUMMARY_SQL),
+    (audit.read_species_files, audit.READ_SPECIES_FILES_SQL),
     (genes.parse_gtf, genes.PARSE_GTF_SQL),
     (genes.gtf_skipped_lines, genes.GTF_SKIPPED_LINES_SQL),
     (genes.gene_biotype_counts, genes.GENE_BIOTYPE_COUNTS_SQL),
@@ -39,7 +40,7 @@ WITH_SQL = [
 ]
 
 JOBS = [
-    audit.read_species_files, audit.read_legacy_summaries, cleaning.keep_on_land, cleaning.dedupe_occurrences,
+    audit.read_legacy_summaries, cleaning.keep_on_land, cleaning.dedupe_occurrences,
     cleaning.cleaning_stage_counts, cleaning.cleaning_rejects, cleaning.retention_report, genes.lookup_gtf_urls,
     genes.stage_gtf, genes.gtf_file_status,
     occurrences.select_occurrences, occurrences.occurrence_status, occurrences.download_summary,
