@@ -15,6 +15,15 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False, skip_if_emp
     return path
 
 
+def read_jsonl(spark: SparkSession, path: str, schema: str, strict: bool = True) -> DataFrame:
+    """Read JSON lines written by a job (one object per line) with a declared schema.
+
+    With ``strict`` a malformed line fails the read; otherwise such lines are skipped.
+    """
+    mode = "FAILFAST" if strict else "DROPMALFORMED"
+    return spark.read.schema(schema).option("mode", mode).json(path)
+
+
 def write_per_species(df: DataFrame, path: str, key: str = "species_key") -> str:
     """Write one JSON-lines file set per species key, replacing only the keys present in ``df``.
 

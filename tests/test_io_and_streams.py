@@ -115,3 +115,17 @@ def test_copied_annotation_lines_count_once(spark, scratch):
     spark.createDataFrame(rows, "gtf_url string, line_no long, line binary").write.parquet(f"{scratch}/gtf_lines.parquet")
     assert sorted(r.line_no for r in genes.parse_gtf(spark, scratch).collect()) == [2, 3]
     assert [(r.line_no, r.reason) for r in genes.gtf_skipped_lines(spark, scratch).collect()] == [(1, "comment")]
+
+
+def test_read_jsonl_round_trip_and_malformed_lines(spark, scratch):
+    from speciesframe.sources.io import read_jsonl
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, s string")
+    write_jsonl(df, f"{scratch}/ok")
+    assert sorted(read_jsonl(spark, f"{scratch}/ok", "id long, s string").collect()) == sorted(df.collect())
+    os.makedirs(f"{scratch}/bad")
+    with open(f"{scratch}/bad/part-0.json", "w") as f:
+        f.write('{"id": 1, "s": "a"}\n{"id": 2, "s": \n')
+    with pytest.raises(Exception):
+        read_jsonl(spark, f"{scratch}/bad", "id long, s string").collect()
+    assert [r.id for r in read_jsonl(spark, f"{scratch}/bad", "id long, s string", strict=False).collect()] == [1]
