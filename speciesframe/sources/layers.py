@@ -121,3 +121,28 @@ def climate_layer_cells(cells: DataFrame, required_crs: str = "EPSG:4326") -> Da
         (F.col("y0") - (F.col("row") + 0.5) * F.col("dy")).alias("lat"),
         value.cast("double").alias("value"),
     ).dropDuplicates(["variable", "row", "col"])
+
+
+def read_geojson_polygons(spark, path: str, id_field: str, properties: tuple[str, ...] = ()) -> DataFrame:
+    """Polygon layer from GeoJSON lines (one Feature per line) in the rings layout the layer joins use.
+
+    Polygon features give one row and MultiPolygon features one row per part:
+    ``polygon_id`` (a 64-bit hash of the feature's ``id_field`` property and the part number),
+    the chosen properties as text and ``rings`` (outer ring first, then holes). A line with
+    another geometry type gives no row.
+    """
+    lines = spark.read.text(path)
+    kind = F.get_json_object("value", "$.geometry.type")
+    coords = F.get_json_object("value", "$.geometry.coordinates")
+    ring_t = "array<array<array<double>>>"
+    parts = (
+        F.when(kind == "Polygon", F.array(F.from_json(coords, ring_t)))
+        .when(kind == "MultiPolygon", F.from_json(coords, f"array<{ring_t}>"))
+    )
+    props = [F.get_json_object("value", f"$.properties.{p}").alias(p) for p in properties]
+    fid = F.get_json_object("value", f"$.properties.{id_field}")
+    exploded = lines.select(fid.alias("_fid"), *props, F.posexplode(parts).alias("_part", "_rings"))
+    rings = F.transform("_rings", lambda r: F.transform(r, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))))
+    return exploded.select(
+        F.xxhash64("_fid", "_part").alias("polygon_id"), *[F.col(p) for p in properties], rings.alias("rings")
+    )

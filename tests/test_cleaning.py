@@ -153,3 +153,28 @@ def test_location_losers_count_copies_of_the_winner(spark):
     assert got == sorted([("3", "a", "dedupe")] * 2 + [("4", "a", "dedupe"), ("1", "a", "dedupe"), ("2", "a", "dedupe"),
                                                        ("2", "a", "dedupe"), ("9", "b", "dedupe")])
     assert sorted(r.gbifID for r in cl.clean(raw).collect()) == [3, 7, 8]
+
+
+def test_geojson_polygon_layer_feeds_the_land_test(spark, scratch):
+    import json
+
+    from speciesframe.sources.layers import read_geojson_polygons
+
+    features = [
+        {"type": "Feature", "properties": {"id": 1, "featurecla": "Land"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]],
+                                                         [[4, 4], [6, 4], [6, 6], [4, 6], [4, 4]]]}},
+        {"type": "Feature", "properties": {"id": 2, "featurecla": "Land"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[20, 0], [22, 0], [22, 2], [20, 0]]],
+                                                              [[[30, 0], [32, 0], [32, 2], [30, 2], [30, 0]]]]}},
+        {"type": "Feature", "properties": {"id": 3}, "geometry": {"type": "Point", "coordinates": [1, 1]}},
+    ]
+    with open(f"{scratch}/land.geojsonl", "w") as f:
+        f.write("\n".join(json.dumps(ft) for ft in features) + "\n")
+    layer = read_geojson_polygons(spark, f"{scratch}/land.geojsonl", "id", ("featurecla",))
+    got = layer.collect()
+    assert len(got) == 3 and len({r.polygon_id for r in got}) == 3
+    assert sorted(len(r.rings) for r in got) == [1, 1, 2]
+    pts = spark.createDataFrame([(1, "a", 1.0, 1.0, 1000.0), (2, "a", 5.0, 5.0, 1000.0), (3, "a", 1.0, 31.0, 1000.0),
+                                 (4, "a", 0.5, 21.5, 1000.0), (5, "a", 1.0, 25.0, 1000.0)], PTS_SCHEMA)
+    assert sorted(r.gbifID for r in keep_on_land(pts, layer).collect()) == [1, 3, 4]
