@@ -146,3 +146,30 @@ def read_geojson_polygons(spark, path: str, id_field: str, properties: tuple[str
     return exploded.select(
         F.xxhash64("_fid", "_part").alias("polygon_id"), *[F.col(p) for p in properties], rings.alias("rings")
     )
+
+
+def read_xyz_cells(spark, path: str, dx: float, dy: float, nodata: float, crs: str = "EPSG:4326") -> DataFrame:
+    """Raster cells from XYZ text files (``x y value`` per line, cell centres) in the cell-table layout.
+
+    Each file is one variable's grid. Its origin is the top-left corner of its cells
+    (smallest x and largest y, moved out by half a cell), found by one aggregate per file;
+    row and col follow from each centre. The file name stays as written, so the variable is
+    its second '_'-separated token as for any raster file.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    parts = F.split(F.trim(F.col("value")), r"[\s,;]+")
+    pts = lines.select(
+        "file_name", parts[0].try_cast("double").alias("x"), parts[1].try_cast("double").alias("y"),
+        parts[2].try_cast("double").alias("v"),
+    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    origin = pts.groupBy("file_name").agg(
+        (F.min("x") - dx / 2).alias("x0"), (F.max("y") + dy / 2).alias("y0")
+    )
+    j = pts.join(origin, "file_name")
+    return j.select(
+        "file_name", F.lit(crs).alias("crs"), "x0", "y0", F.lit(float(dx)).alias("dx"), F.lit(float(dy)).alias("dy"),
+        F.lit(float(nodata)).alias("nodata"),
+        F.round((F.col("y0") - F.col("y")) / dy - 0.5).cast("int").alias("row"),
+        F.round((F.col("x") - F.col("x0")) / dx - 0.5).cast("int").alias("col"),
+        F.coalesce(F.col("v"), F.lit(float(nodata))).alias("value"),
+    )

@@ -218,3 +218,28 @@ def test_range_area_split_hull_equals_single_hull(spark, monkeypatch):
     monkeypatch.setattr(ranges, "MAX_POINTS_PER_GROUP", 17)
     got = {r.species: r.range_km2 for r in range_estimates(range_rows(spark, pts)).collect()}
     assert got == pytest.approx(want)
+
+
+def test_xyz_cells_match_the_grid(spark, scratch):
+    import os
+
+    from speciesframe.sources.layers import read_xyz_cells
+
+    folder = os.path.join(scratch, "xyz")
+    os.makedirs(folder)
+    # a 3 x 4 grid of 0.5 degree cells with its top-left corner at (10, 20); one cell holds nodata
+    with open(os.path.join(folder, "CHELSA_bio1_test.xyz"), "w") as f:
+        for r in range(3):
+            for c in range(4):
+                v = -9999 if (r, c) == (1, 2) else r * 10 + c
+                f.write(f"{10 + (c + 0.5) * 0.5} {20 - (r + 0.5) * 0.5} {v}\n")
+    cells = read_xyz_cells(spark, folder, 0.5, 0.5, -9999.0)
+    got = {(r.row, r.col): r for r in cells.collect()}
+    assert len(got) == 12
+    one = got[(2, 3)]
+    assert (one.file_name, one.x0, one.y0, one.value, one.crs) == ("CHELSA_bio1_test.xyz", 10.0, 20.0, 23.0, "EPSG:4326")
+    assert got[(1, 2)].value == -9999.0
+    b = uncertainty_buffers(spark.createDataFrame([("A", 19.25, 10.25, 20000.0)], OCC_SCHEMA))
+    # the 20 km circle holds only the centre of cell (1, 0), whose value 10 is shown in degrees Celsius
+    out = annotate_climate(b, cells).collect()[0]
+    assert out.bio1 == pytest.approx(-272.15)
