@@ -32,7 +32,7 @@ FAMILY = {
 TITLES = {"f": ["Mrs.", "Ms.", "Frau", "Mme", "Señora", "Г-жа"], "m": ["Mr.", "Herr", "Monsieur", "Señor", "Г-н"]}
 _TITLE = "|".join(t.replace(".", r"\.") for g in TITLES.values() for t in g)
 PATTERNS = {
-    "email": r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+.-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?i:token|secret|password|passwd|api_?key)\s{0,9}[=:]\s{0,9}[\"'][^\"'\n]{8,200}[\"']",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
@@ -69,7 +69,7 @@ def _characters(entity: Column, digests: Column) -> Column:
     def draw(c: Column, i: Column) -> Column:
         n = F.conv(F.substring(digests, i * 4 + 1, 4), 16, 10).cast("int")
         number, upper = (n % 10).cast("string"), F.char(n % 26 + 65)
-        return F.when(c.rlike("^[0-9]$"), number).when(c.rlike("^[A-Z]$"), upper).when(c.rlike("^[a-z]$"), F.lower(upper)).otherwise(c)
+        return F.when(c.rlike("^[0-9]$"), number).when(c.rlike(r"^\p{Lu}$"), upper).when(c.rlike(r"^\p{L}$"), F.lower(upper)).otherwise(c)
 
     return F.array_join(F.transform(F.split(entity, ""), draw), "")
 
