@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speciesframe.config import materialize
-from speciesframe.llm.words import shingles, word_hashes
+from speciesframe.llm.words import shingles, text_hash, word_hashes
 
 SHINGLE = 5
 
@@ -27,7 +27,7 @@ def word_sequences(docs: DataFrame, marks: Callable[[np.ndarray], list], ddl: st
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(text)
-                whole = int(shingles(words, len(words))[0].view(np.int64)) if len(words) else 0
+                whole = int(text_hash(words).view(np.int64))
                 rows.append((doc_id, whole, len(words), words.astype("<u4").tobytes(), marks(shingles(words, SHINGLE))))
             yield pd.DataFrame(rows, columns=["doc_id", "copy", "n_words", "words", "marks"])
 

@@ -43,6 +43,11 @@ def word_hashes(text: str | bytes | None, table: bytes | None = FOLD) -> np.ndar
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def text_hash(words: np.ndarray) -> np.uint64:
+    """One hash of all words in their order."""
+    return np.sum(mix(words) * _powers(len(words) + 1)[0][: len(words)], dtype=np.uint64)
+
+
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
     """Hashes of every run of ``k`` words; a shorter text is one shingle, an empty one has none."""
     k = min(k, len(words))
