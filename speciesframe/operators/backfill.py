@@ -32,13 +32,13 @@ def typed_columns(parsed: str = "r") -> dict:
 
 def resolved_license(line_col: str = "line", parsed: str = "r"):
     """The 'license' key's value when the key is present (even null), else the old 'licence' key's value."""
-    has_key = F.array_contains(F.json_object_keys(lg.python_literal_to_json(F.col(line_col))), "license")
+    has_key = F.array_contains(F.json_object_keys(F.col(line_col)), "license")
     return F.when(F.coalesce(has_key, F.lit(False)), F.col(f"{parsed}.license")).otherwise(F.col(f"{parsed}.licence"))
 
 
 def parsed_occurrence_lines(legacy: DataFrame, stages=("raw", "cleaned"), strict: bool = True) -> DataFrame:
     lines = lg.occurrence_lines(legacy, stages)
-    p = lines.withColumn("r", lg.parse(F.col("line"), LINE_SCHEMA, strict))
+    p = lines.withColumn("r", lg.parse_json(F.col("line"), LINE_SCHEMA, strict))
     if not strict:
         p = p.filter(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull())
     return p
@@ -75,7 +75,7 @@ def cleaning_summary(legacy: DataFrame) -> DataFrame:
     Each line is parsed strictly, so a malformed line fails the job.
     """
     files = lg.stage_files(legacy)
-    lines = lg.occurrence_lines(legacy).select("path", lg.parse(F.col("line"), "gbifID string", strict=True).alias("r"))
+    lines = lg.occurrence_lines(legacy).select("path", lg.parse_json(F.col("line"), "gbifID string", strict=True).alias("r"))
     counted = lines.groupBy("path").agg(F.count("r").alias("_n"))
     f = files.join(counted, "path", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
     g = f.groupBy("run", "species").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import occurrence_file_name, species_key
+from ..functions.names import occurrence_file_name, species_key, strip_ws
 
 GADM = "struct<level0:struct<name:string,gid:string>,level1:struct<name:string,gid:string>,level2:struct<name:string,gid:string>,level3:struct<name:string,gid:string>>"
 
@@ -121,7 +121,7 @@ def occurrence_status(validated: DataFrame, records: DataFrame, output_dir: str,
         capped = records_by_usage_key(records, taxa.filter(F.col("gbif_usageKey").isNotNull()), limit)
     counts = capped.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
     j = taxa.join(counts, taxa["gbif_usageKey"] == counts["_key"], "left")
-    blank = F.col("species").isNull() | (F.trim(F.col("species")) == "")
+    blank = F.col("species").isNull() | (strip_ws(F.col("species")) == "")
     failed = blank | F.col("gbif_usageKey").isNull()
     error = (
         F.when(blank, F.lit("Missing species name"))

@@ -43,10 +43,13 @@ def gate_new(rows: DataFrame, log: DataFrame, key: str = "tax_id") -> DataFrame:
 def parse_lineage(lineage: DataFrame) -> DataFrame:
     """One parsed reply per tax_id: scientificName, six ranks, error and warning fields."""
     replies = lineage.dropDuplicates(["tax_id"])
-    p = F.from_xml("xml", LINEAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    p = F.from_xml("xml", LINEAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                                             "ignoreSurroundingSpaces": "false"})
     parsed = replies.select(F.col("tax_id").alias("_lineage_tax_id"), F.col("xml"), p.alias("_p"))
     first = F.try_element_at("_p.taxon", F.lit(1))
     malformed = F.col("xml").isNull() | (F.trim(F.col("xml")) == "") | F.col("_p._corrupt_record").isNotNull()
+    # The parser stops at the root's end; only comments and instructions may follow it.
+    malformed = malformed | F.col("xml").rlike(r"</TAXON_SET\s*>\s*(?!<!--|<\?|\s)\S")
     cols = [
         F.col("_lineage_tax_id"),
         malformed.alias("_malformed"),

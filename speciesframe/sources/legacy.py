@@ -47,24 +47,37 @@ def stage_of(rel: Column) -> Column:
     )
 
 
+# Quoted strings of a Python literal, and what lies between them.
+PIECES = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|['"]"""
+
+
 def python_literal_to_json(line: Column) -> Column:
-    """Rewrite the bare keywords None, True and False of a Python literal to JSON.
-
-    A keyword is rewritten only where a value can stand: after ':', '[', ',' or '(' and before
-    ',', '}', ']' or ')', so the same words inside ordinary text are kept.
-    """
-    # The opening character is captured and written back rather than matched by a lookbehind: a
-    # pattern that starts with a lookbehind is tried at every character and is many times slower.
-    out = line
-    for word, js in (("None", "null"), ("True", "true"), ("False", "false")):
-        out = F.regexp_replace(out, rf"([:\[,(]\s{{0,32}}){word}(?=\s*[,}}\])])", rf"$1{js}")
-    return out
-
-
-def parse(line: Column, schema: str, strict: bool = False) -> Column:
-    opts = dict(JSON_OPTIONS)
-    opts["mode"] = "FAILFAST" if strict else "PERMISSIVE"
-    return F.from_json(python_literal_to_json(line), schema, opts)
+    """Rewrite None, True and False outside quotes, and the ``\\xNN`` escapes inside them, to JSON."""
+
+    def rewrite(piece: Column) -> Column:
+        bare = piece
+        for word, js in (("None", "null"), ("True", "true"), ("False", "false")):
+            bare = F.regexp_replace(bare, rf"\b{word}\b", js)
+        quoted = F.regexp_replace(piece, r"(?<!\\)((?:\\\\)*)\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
+        return F.when(piece.rlike("^['\"]"), quoted).otherwise(bare)
+
+    return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(PIECES), F.lit(0)), rewrite), "")
+
+
+def parse(line: Column, schema: str) -> Column:
+    """A line that is JSON or a Python literal; JSON is tried first and never rewritten."""
+    return F.from_json(F.when(is_json(line), line).otherwise(python_literal_to_json(line)), schema, JSON_OPTIONS)
+
+
+def is_json(line: Column) -> Column:
+    # Inside brackets, text after the object is an error too; on its own the parser stops before it.
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+
+
+def parse_json(line: Column, schema: str, strict: bool = False) -> Column:
+    """A line of JSON as it stands; a malformed one is null, or with ``strict`` fails the job."""
+    bad = F.raise_error(F.concat(F.lit("malformed JSON line: "), F.substring(line, 1, 200))) if strict else F.lit(None)
+    return F.from_json(F.when(is_json(line), line).otherwise(bad.cast("string")), schema)
 
 
 def stage_files(legacy: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ UPSERT_COLUMNS = ("gbifID", "taxonKey", "lastInterpreted", "fetched_at", "decima
                   "coordinateUncertaintyInMeters", "license")
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     """File stream over one table, whether it is a folder of part files or a single Parquet file.
 
     The path is passed as a one-character glob: a plain path makes the file source treat it as
@@ -35,10 +35,17 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1)
 
 
 def occurrence_snapshot_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the occurrence snapshot into a table keyed by gbifID, keeping each record's latest version."""
+    """Merge the occurrence snapshot into a table keyed by gbifID, keeping each record's latest version.
+
+    A merge is named by the snapshot's files and their times: other snapshots add to the table, and the
+    same one merged again changes nothing.
+    """
     out = output_dir or config.run_folder(spark, "occurrence_snapshot_upsert")
     snap = SnapshotLog(spark, f"{out}/snapshot")
-    snap.merge(Tables(spark, tables_dir).occurrence_records, "initial")
+    records = Tables(spark, tables_dir).occurrence_records
+    files = records.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    name = files.agg(F.sum(F.xxhash64("file_path", "file_modification_time").cast("decimal(38,0)"))).first()[0]
+    snap.merge(records, f"snapshot{name or 0}".replace("-", "m"))
     return snap.current().select(*UPSERT_COLUMNS)
 
 

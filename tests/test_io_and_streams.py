@@ -129,3 +129,40 @@ def test_read_jsonl_round_trip_and_malformed_lines(spark, scratch):
     with pytest.raises(Exception):
         read_jsonl(spark, f"{scratch}/bad", "id long, s string").collect()
     assert [r.id for r in read_jsonl(spark, f"{scratch}/bad", "id long, s string", strict=False).collect()] == [1]
+
+
+def test_old_lines_keep_quoted_text(spark):
+    """Made-up lines: words like None inside quotes stay, JSON is never rewritten, junk is refused."""
+    from speciesframe.sources import legacy
+
+    lines = [
+        ("""{'a': 'CC (None), True', 'b':                                                None}""", "CC (None), True", None),
+        ('{"a": "x, True, y (None)", "b": "1"}', "x, True, y (None)", "1"),
+        ("{'a': 'no\\xa0break', 'b': \"it's\"}", "no\u00a0break", "it's"),
+    ]
+    df = spark.createDataFrame([(x,) for x, _, _ in lines], "line string")
+    got = df.select(legacy.parse(df.line, "a string, b string").alias("r")).select("r.*").collect()
+    assert [tuple(r) for r in got] == [(a, b) for _, a, b in lines]
+    bad = spark.createDataFrame([('{"a":"1"} junk',), ("{'a':'1'}",)], "line string")
+    assert bad.select(legacy.parse_json(bad.line, "a string").alias("r")).where("r is not null").count() == 0
+
+
+def test_other_snapshots_add_to_the_table(spark, scratch):
+    from speciesframe.streaming.jobs import occurrence_snapshot_upsert
+
+    row = "1 taxonKey, timestamp'2024-01-01' lastInterpreted, timestamp'2024-01-01' fetched_at, 1d decimalLatitude, 1d decimalLongitude, 1d coordinateUncertaintyInMeters, 'x' license"
+    for name, first in (("one", 0), ("two", 5)):
+        spark.range(first, first + 10).selectExpr("id gbifID", *row.split(", ")).write.parquet(f"{scratch}/{name}/occurrence_records.parquet")
+    sizes = [occurrence_snapshot_upsert(spark, f"{scratch}/{n}", f"{scratch}/out").count() for n in ("one", "two", "one", "two")]
+    assert sizes == [10, 15, 15, 15]
+
+
+def test_lineage_keeps_spaces_and_refuses_text_after_the_root(spark):
+    from speciesframe.operators.taxonomy import enrich_lineage
+
+    xml = '<TAXON_SET><taxon scientificName=" Foo  bar " taxId="1"><lineage><taxon scientificName="Foo" rank="genus"/></lineage></taxon></TAXON_SET>'
+    replies = spark.createDataFrame([("1", xml), ("2", xml + " junk"), ("3", xml + "<!-- ok -->\n")], "tax_id string, xml string")
+    taxa = spark.createDataFrame([(str(i), "a", "s") for i in (1, 2, 3)], "tax_id string, accession string, species string")
+    got = {r.tax_id: r for r in enrich_lineage(taxa, replies).collect()}
+    assert got["1"].scientificName == got["3"].scientificName == " Foo  bar "
+    assert got["2"].ena_error.startswith("Retry failed: ")
