@@ -9,8 +9,6 @@ draw again until all are distinct. Everything runs in built-in functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +40,11 @@ PATTERNS = {
 # A text without any of these characters next to each other can hold no entity.
 _HINT = r"@|\d{2}|[\"']|" + _TITLE
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-# Splits a text into entities and what lies between them.
-_KIND = reduce(
-    lambda rest, k: F.when(F.col("entity").rlike(f"^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(list(PATTERNS)), F.lit("secret")
-)
+
+
+def _kind(entity: Column) -> Column:
+    """The first pattern that the whole entity fits."""
+    return F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("secret"))
 
 
 def _pick(digest: Column, at: int, names: list[str]) -> Column:
@@ -97,7 +96,7 @@ def _surrogate(key: str) -> Column:
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, kind, surrogate`` for distinct ``entity`` values; no surrogate is used twice or is itself an entity."""
-    left = materialize(entities.select("entity", _KIND.alias("kind"), F.lit(0).alias("draw")), "entities")
+    left = materialize(entities.select("entity", _kind(F.col("entity")).alias("kind"), F.lit(0).alias("draw")), "entities")
     known, done = left.select(F.col("entity").alias("surrogate")), None
     while True:
         drawn = materialize(left.withColumn("surrogate", _surrogate(key)), "drawn")
