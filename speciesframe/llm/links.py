@@ -45,13 +45,13 @@ def linked(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> D
     """Each row with the one before it under the same key, and with the key's lowest: two links a row.
 
     The number of links grows with the rows, not with the square of a group. Structs ``one`` and
-    ``other`` hold ``columns``.
+    ``other`` hold ``columns``; ``to_first`` tells the links to the key's lowest.
     """
     window = Window.partitionBy(key).orderBy(*order)
     own = F.struct(*columns)
     near = rows.select(own.alias("one"), F.lag(own).over(window).alias("before"), F.min(own).over(Window.partitionBy(key)).alias("first"))
-    pairs = near.where("before is not null").select("one", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    return pairs.where("one.doc_id <> other.doc_id")
+    pairs = near.where("before is not null").select("one", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"), "first")
+    return pairs.where("one.doc_id <> other.doc_id").select("one", "other", (F.col("other") == F.col("first")).alias("to_first"))
 
 
 def groups(links: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A sketch is the two lowest of a document's occurrence-labelled five-word shingles under one random
 order, kept in text order; texts of few edits share sketches. Documents of equal words are one from
 the start. Those that share a sketch are linked along the order of their next sketch, so that a
-group of any size gives as many links as members, and a banded alignment confirms each link.
+group of any size gives as many links as members, and a banded alignment confirms the links. Those to
+a sketch's lowest document come first; of the others, only those that could still join two groups follow.
 """
 
 from __future__ import annotations
@@ -82,8 +83,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     )
     near = linked(entries, "sketch", ["next", "n_words", "doc_id"], ["doc_id", "n_words"])
     near = near.where(F.least("one.n_words", "other.n_words") >= similarity * F.greatest("one.n_words", "other.n_words"))
-    pairs = near.select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
-    found = groups(similar(materialize(pairs.distinct(), "pairs"), sequences.dropDuplicates(["doc_id"]), similarity))
+    pairs = near.groupBy(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
+    pairs = materialize(pairs.agg(F.max("to_first").alias("to_first")), "pairs")
+    texts = sequences.dropDuplicates(["doc_id"])
+    sure = materialize(similar(pairs.where("to_first").select("a", "b"), texts, similarity), "links")
+    label = groups(sure)
+    apart = pairs.where("not to_first").join(label.toDF("a", "group_a"), "a", "left").join(label.toDF("b", "group_b"), "b", "left")
+    apart = apart.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
+    found = groups(sure.union(similar(apart, texts, similarity)))
     found = found.toDF("first_id", "group_id")
     of = copies.join(found, "first_id", "left").select("doc_id", F.coalesce("group_id", "first_id").alias("group_id"))
     return of.groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
