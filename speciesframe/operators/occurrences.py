@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..functions.names import occurrence_file_name, species_key, strip_ws
 
 GADM = "struct<level0:struct<name:string,gid:string>,level1:struct<name:string,gid:string>,level2:struct<name:string,gid:string>,level3:struct<name:string,gid:string>>"
@@ -31,6 +32,12 @@ SNAPSHOT_COLUMNS = (
     "catalogNumber", "license", "iucnRedListCategory", "lastInterpreted", "fetched_at",
 )
 
+# What decides which version of a record is current and whether it is usable.
+VERSION_COLUMNS = (
+    "gbifID", "taxonKey", "speciesKey", "occurrenceStatus", "hasGeospatialIssue", "basisOfRecord",
+    "decimalLatitude", "decimalLongitude", "lastInterpreted", "fetched_at",
+)
+
 
 def current_versions(records: DataFrame) -> DataFrame:
     """One row per gbifID: the latest lastInterpreted, ties by the latest fetched_at.
@@ -60,15 +67,22 @@ def records_by_usage_key(records: DataFrame, keys: DataFrame, limit: int = 150)
     The OR match is two equi-joins (no nested loop): one on taxonKey, one on speciesKey for
     rows whose taxonKey differs. ``row_number() <= limit`` is planned with a group limit
     before the shuffle, so a hot taxon ships at most ``limit`` rows per map partition.
+
+    The choice is made on a few narrow columns and written; the other columns are then read for
+    the chosen versions alone, so the full rows of the snapshot are never shuffled to find them.
     """
-    needed = [c for c in SNAPSHOT_COLUMNS if c in records.columns]
-    usable = usable_records(current_versions(records.select(*needed)))
+    usable = usable_records(current_versions(records.select(*VERSION_COLUMNS)))
     k = keys.select(F.col("gbif_usageKey").alias("_key")).filter(F.col("_key").isNotNull()).distinct()
     by_taxon = usable.join(k, usable["taxonKey"] == k["_key"], "inner")
     by_species = usable.join(k, (usable["speciesKey"] == k["_key"]) & ~usable["taxonKey"].eqNullSafe(k["_key"]), "inner")
     matched = by_taxon.unionByName(by_species)
     w = Window.partitionBy("_key").orderBy(F.col("gbifID").asc())
-    return matched.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
+    capped = matched.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit)
+    version = ["gbifID", "lastInterpreted", "fetched_at"]
+    chosen = materialize(capped.select("_key", *version), "chosen_records")
+    needed = [c for c in SNAPSHOT_COLUMNS if c in records.columns]
+    full = usable_records(records.select(*needed)).join(chosen.select(*version), version, "left_semi")
+    return current_versions(full.select(*needed)).join(chosen.select("_key", "gbifID"), "gbifID")
 
 
 def raw_layout(taxa: DataFrame, records: DataFrame) -> DataFrame:

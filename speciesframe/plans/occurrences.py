@@ -47,11 +47,12 @@ def run_download(spark: SparkSession, stages: Stages, validated: DataFrame, out:
     raw = occ.with_species_key(occ.raw_layout(taxa, capped))
     raw.write.mode("overwrite").parquet(f"{out}/raw_rows")
     rows = spark.read.parquet(f"{out}/raw_rows")
-    write_per_species(rows, f"{out}/occurrences/raw")
     status = occ.occurrence_status(validated, stages.t.occurrence_records, f"{out}/occurrences/raw", stages.limit,
                                    capped=capped)
     status.write.mode("overwrite").parquet(f"{out}/status")
     status = spark.read.parquet(f"{out}/status")
+    succeeded = occ.with_species_key(status.filter(F.col("status") == "SUCCESS"))
+    write_per_species(rows, f"{out}/occurrences/raw", expected=succeeded)
     write_jsonl(status.filter(F.col("status") == "SUCCESS"), f"{out}/occurrences/status")
     write_jsonl(status.filter(F.col("status") == "FAILURE"), f"{out}/occurrences/raw/dead_records", skip_if_empty=True)
     write_jsonl(occ.download_summary(status), f"{out}/occurrences/download_summary", single_file=True)
@@ -59,7 +60,7 @@ def run_download(spark: SparkSession, stages: Stages, validated: DataFrame, out:
 
 
 def occurrences_job(spark: SparkSession, tables_dir: str, limit: int = 150, output_dir: str | None = None) -> DataFrame:
-    """Download each validated taxon's occurrences into one raw file set per species and report outcomes."""
+    """Download each validated taxon's occurrences into one raw file per species and report outcomes."""
     out = output_dir or config.run_folder(spark, "occurrences_job")
     s = Stages(spark, tables_dir, limit=limit)
     return run_download(spark, s, s.validated(), out)

@@ -21,6 +21,12 @@ RANGE_TABLE = [("accession", "string", True), ("species", "string", False), ("ra
 
 STATS = ("mean", "sd", "median", "p5", "p95", "min", "max")
 
+CLIMATE_MAP = f"map<string,struct<{','.join(f'{s}:double' for s in STATS)}>>"
+REGION_LIST = "struct<count:bigint,values:array<string>>"
+SUMMARY_TABLE = [("accession", "string", True), ("species", "string", True), ("tax_id", "bigint", True),
+                 ("clim_CHELSA", CLIMATE_MAP, False),
+                 ("biogeo_Ecoregion", f"struct<realm:{REGION_LIST},biome:{REGION_LIST},ecoregion:{REGION_LIST}>", False)]
+
 
 def uncertainty_buffers(spark: SparkSession, tables_dir: str, min_radius_m: float = 100.0) -> DataFrame:
     """64-sided geodesic uncertainty ring of each cleaned occurrence."""
@@ -56,26 +62,37 @@ def summary_rows(annotated: DataFrame) -> DataFrame:
         F.struct(*[F.struct(F.col(f"{f}_count").alias("count"), F.col(f"{f}_values").alias("values")).alias(f)
                    for f in sm.REGION_FIELDS]).alias("biogeo_Ecoregion"),
     )
-    return ident.join(clim, "accession", "full").join(reg, "accession", "full").select(
-        "accession", F.col("_id.species").alias("species"), F.col("_id.tax_id").alias("tax_id"), "clim_CHELSA",
-        "biogeo_Ecoregion",
+    clim, reg = clim.withColumnRenamed("accession", "_c"), reg.withColumnRenamed("accession", "_r")
+    merged = ident.join(clim, F.col("accession").eqNullSafe(F.col("_c")), "left").join(reg, F.col("accession").eqNullSafe(F.col("_r")), "left")
+    return merged.select(
+        "accession", F.col("_id.species").alias("species"), F.col("_id.tax_id").alias("tax_id"),
+        F.coalesce("clim_CHELSA", F.map_from_arrays(F.array(), F.array()).cast(CLIMATE_MAP)).alias("clim_CHELSA"), "biogeo_Ecoregion",
     )
 
 
+def write_summary(spark: SparkSession, annotated: DataFrame, out: str) -> DataFrame:
+    """Write the summary of annotated rows as JSON lines and append it to the spatial summary table."""
+    summary_rows(annotated).write.mode("overwrite").parquet(f"{out}/summary_rows")
+    summary = spark.read.parquet(f"{out}/summary_rows")
+    write_jsonl(summary, f"{out}/spatial/spatial_annotations_summary")
+    append_table(summary, f"{out}/tables/spatial_summary", SUMMARY_TABLE, "spatial_summary")
+    return summary
+
+
 def run_spatial(spark: SparkSession, annotated: DataFrame, out: str) -> DataFrame:
     annotated.write.mode("overwrite").parquet(f"{out}/annotated_rows")
     rows = spark.read.parquet(f"{out}/annotated_rows")
     write_jsonl(rows, f"{out}/spatial/spatial_annotations")
-    summary_rows(rows).write.mode("overwrite").parquet(f"{out}/summary_rows")
-    summary = spark.read.parquet(f"{out}/summary_rows")
-    write_jsonl(summary, f"{out}/spatial/spatial_annotations_summary")
-    table = [("accession", "string", True), ("species", "string", True), ("tax_id", "bigint", True),
-             ("clim_CHELSA", "map<string,struct<mean:double,sd:double,median:double,p5:double,p95:double,min:double,max:double>>", False),
-             ("biogeo_Ecoregion", "struct<realm:struct<count:bigint,values:array<string>>,biome:struct<count:bigint,values:array<string>>,ecoregion:struct<count:bigint,values:array<string>>>", False)]
-    append_table(summary, f"{out}/tables/spatial_summary", table, "spatial_summary")
+    write_summary(spark, rows, out)
     return rows
 
 
+def merge_summaries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per accession: its climate statistics by variable and its region lists with counts."""
+    out = output_dir or config.run_folder(spark, "merge_summaries")
+    return write_summary(spark, config.materialize(SpatialStages(spark, tables_dir).annotated(), "annotated"), out)
+
+
 def spatial_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Annotate cleaned occurrences with climate and regions, write them and their per-accession summary."""
     out = output_dir or config.run_folder(spark, "spatial_job")
@@ -122,6 +139,11 @@ def range_job(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     return rows
 
 
+def range_hull_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corners of the convex hull behind each species' range area, for mapping and checking ranges."""
+    return rg.range_hull_vertices(SpatialStages(spark, tables_dir).cleaned())
+
+
 # Reference SQL (DuckDB, input tables as views). DuckDB's isnan() misses NaNs with the sign bit
 # set, so NaN is spotted as a value that is neither finite nor infinite.
 CLIMATE_LAYER_CELLS_SQL = """

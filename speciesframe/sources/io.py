@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +27,35 @@ def read_jsonl(spark: SparkSession, path: str, schema: str, strict: bool = True)
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
-def write_per_species(df: DataFrame, path: str, key: str = "species_key") -> str:
-    """Write one JSON-lines file set per species key, replacing only the keys present in ``df``.
+def write_per_species(df: DataFrame, path: str, key: str = "species_key", expected: DataFrame | None = None) -> str:
+    """Write one JSON-lines file ``occ_<key>.jsonl`` per species key, replacing an older one of that key.
 
-    Each task writes the keys it holds (sorted within the task, no shuffle), so a hot species
-    is spread over many tasks instead of one; dynamic partition overwrite replaces a species'
-    older files on a rerun.
+    Rows are shuffled by file, so each species lies in one task; the download limit bounds its rows.
+    The files are written aside and then renamed one by one, so a reader never sees half a file.
+    Keys in ``expected`` (a frame with the key column) that have no rows get an empty file.
     """
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(conf)
+    target = fs.makeQualified(hadoop.Path(path))
+    aside = hadoop.Path(target, f"_writing-{uuid.uuid4().hex[:12]}")
+    name = F.concat(F.lit("occ_"), F.coalesce(F.col(key), F.lit("")), F.lit(".jsonl"))
     (
-        df.withColumn("file_name", F.concat(F.lit("occ_"), F.col(key), F.lit(".jsonl")))
-        .sortWithinPartitions("file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy("file_name")
-        .json(path)
+        df.withColumn("file_name", name).repartition("file_name").sortWithinPartitions("file_name")
+        .write.option("ignoreNullFields", "false").partitionBy("file_name").json(aside.toString())
     )
+    files = hadoop.FileContext.getFileContext(target.toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    for part in fs.globStatus(hadoop.Path(aside, "file_name=*/part-*")) or []:
+        file_name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
+        files.rename(part.getPath(), hadoop.Path(target, file_name), overwrite)
+    fs.delete(aside, True)
+    if expected is not None:
+        empty = expected.select(key).distinct().join(df.select(key).distinct(), key, "left_anti").select(name.alias("file_name"))
+        for row in empty.toLocalIterator():
+            fs.create(hadoop.Path(target, row.file_name), True).close()
     return path
 
 

@@ -24,9 +24,10 @@ def test_jsonl_round_trip_keeps_nulls(spark, scratch):
 def test_per_species_files_replace_only_their_species(spark, scratch):
     df = spark.createDataFrame([("a_b", 1), ("a_b", 2), ("c_d", 3)], "species_key string, n int").repartition(3)
     write_per_species(df, f"{scratch}/raw")
-    write_per_species(spark.createDataFrame([("a_b", 9)], "species_key string, n int"), f"{scratch}/raw")
-    back = spark.read.json(f"{scratch}/raw")
-    assert sorted((r.file_name, r.n) for r in back.collect()) == [("occ_a_b.jsonl", 9), ("occ_c_d.jsonl", 3)]
+    expected = spark.createDataFrame([("a_b",), ("e_f",)], "species_key string")
+    write_per_species(spark.createDataFrame([("a_b", 9)], "species_key string, n int"), f"{scratch}/raw", expected=expected)
+    files = {f: open(f"{scratch}/raw/{f}").read() for f in os.listdir(f"{scratch}/raw") if not f.startswith(".")}
+    assert files == {"occ_a_b.jsonl": '{"species_key":"a_b","n":9}\n', "occ_c_d.jsonl": '{"species_key":"c_d","n":3}\n', "occ_e_f.jsonl": ""}
 
 
 def test_append_table_checks_required_fields(spark, scratch):

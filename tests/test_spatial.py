@@ -1,15 +1,18 @@
 """Buffers, raster means, region hits and range hulls, each against a brute-force version."""
 
 import math
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from speciesframe.functions.geometry import equal_area_xy
 from speciesframe.operators import ranges
-from speciesframe.operators.ranges import INSUFFICIENT, range_estimates
+from speciesframe.operators.ranges import INSUFFICIENT, range_estimates, range_hull_vertices
 from speciesframe.operators.spatial import annotate_climate, annotate_regions, uncertainty_buffers
+from speciesframe.plans import spatial as spatial_plans
 
 OCC_SCHEMA = "accession string, decimalLatitude double, decimalLongitude double, coordinateUncertaintyInMeters double"
 CELL_SCHEMA = "file_name string, crs string, x0 double, y0 double, dx double, dy double, nodata double, " \
@@ -243,3 +246,24 @@ def test_xyz_cells_match_the_grid(spark, scratch):
     # the 20 km circle holds only the centre of cell (1, 0), whose value 10 is shown in degrees Celsius
     out = annotate_climate(b, cells).collect()[0]
     assert out.bio1 == pytest.approx(-272.15)
+
+
+def test_hull_vertices_are_exact_and_in_order(spark):
+    points = {
+        "A_b": [(2.0, 0.0), (0.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0)],
+        "On_line": [(0.1, 0.1), (0.30000001, 0.30000001), (0.2, 0.2)],
+        "Two": [(0.0, 0.0), (1.0, 1.0)],
+    }
+    rows = [(k, x, y) for k, of in points.items() for x, y in of]
+    found = range_hull_vertices(spark.createDataFrame(rows, "species_key string, decimalLongitude double, decimalLatitude double"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("A b", 1, 0.0, 0.0), ("A b", 2, 2.0, 0.0), ("A b", 3, 0.0, 1.0), ("On line", 1, 0.1, 0.1), ("On line", 2, 0.30000001, 0.30000001),
+    ]
+
+
+def test_summary_keeps_accessions_without_annotations(spark, data_root):
+    rows = spatial_plans.merge_annotations(spark, os.path.join(data_root, "sf0.001")).limit(1)
+    bare = rows.withColumns({c: F.lit(None).cast(t) for c, t in rows.dtypes}).withColumn("species", F.lit("A b")).withColumn("tax_id", F.lit("7"))
+    (found,) = spatial_plans.summary_rows(bare).collect()
+    assert (found.accession, found.species, found.tax_id, found.clim_CHELSA) == (None, "A b", "7", {})
+    assert found.biogeo_Ecoregion.asDict(True) == {k: {"count": 0, "values": []} for k in ("realm", "biome", "ecoregion")}
