@@ -2,8 +2,8 @@
 
 This is the one route to a live service. Keys are spread over ``partitions`` tasks and
 sent in Arrow batches; each call gets up to ``max_attempts`` tries with a pause between
-them, and a key whose calls all fail comes back as a row with its error instead of
-failing the job. Write the result before reusing it: a recomputation calls the service again.
+them. The keys of a batch that fails every time are then called one by one, and a key whose calls
+all fail comes back as a row with its error instead of failing the job. Write the result before reusing it: a recomputation calls the service again.
 """
 
 from __future__ import annotations
@@ -17,35 +17,21 @@ from pyspark.sql import DataFrame
 RESULT_SCHEMA = "key string, result string, error string, attempts int"
 
 
-def _call_batches(fn: Callable[[list[str]], list[str]], batch_size: int, max_attempts: int, pause_s: float):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys = frame["key"].astype(object).where(frame["key"].notna(), None).tolist()
-            for i in range(0, len(keys), batch_size):
-                chunk = keys[i:i + batch_size]
-                results, error, attempts = None, None, 0
-                while attempts < max_attempts:
-                    attempts += 1
-                    try:
-                        results = list(fn(chunk))
-                        if len(results) != len(chunk):
-                            raise ValueError(f"expected {len(chunk)} results, got {len(results)}")
-                        error = None
-                        break
-                    except Exception as exc:  # a failed call becomes a row, never a failed task
-                        error = f"{type(exc).__name__}: {exc}"
-                        results = None
-                        if attempts < max_attempts and pause_s > 0:
-                            time.sleep(pause_s)
-                yield pd.DataFrame({
-                    "key": chunk,
-                    "result": results if results is not None else [None] * len(chunk),
-                    "error": [error] * len(chunk),
-                    "attempts": [attempts] * len(chunk),
-                })
-                if pause_s > 0:
-                    time.sleep(pause_s)
-    return run
+def _call(fn: Callable[[list[str]], list[str]], keys: list, max_attempts: int, pause_s: float) -> list[tuple]:
+    """A result row for each key; a batch that keeps failing is tried again key by key."""
+    error = None
+    for attempt in range(1, max_attempts + 1):
+        try:
+            results = list(fn(keys))
+            if len(results) == len(keys):
+                return [(k, r, None, attempt) for k, r in zip(keys, results, strict=True)]
+            error = f"ValueError: expected {len(keys)} results, got {len(results)}"
+        except Exception as exc:  # a failed call becomes a row, never a failed task
+            error = f"{type(exc).__name__}: {exc}"
+        time.sleep(pause_s)
+    if len(keys) == 1:
+        return [(keys[0], None, error, max_attempts)]
+    return [(k, r, e, max_attempts + n) for key in keys for k, r, e, n in _call(fn, [key], max_attempts, pause_s)]
 
 
 def batched_lookup(keys: DataFrame, fn: Callable[[list[str]], list[str]], key_col: str = "key", batch_size: int = 100,
@@ -54,4 +40,13 @@ def batched_lookup(keys: DataFrame, fn: Callable[[list[str]], list[str]], key_co
     k = keys.select(keys[key_col].cast("string").alias("key"))
     if partitions:
         k = k.repartition(partitions)
-    return k.mapInPandas(_call_batches(fn, batch_size, max_attempts, pause_s), RESULT_SCHEMA)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            values = frame["key"].astype(object).where(frame["key"].notna(), None).tolist()
+            for i in range(0, len(values), batch_size):
+                rows = _call(fn, values[i : i + batch_size], max_attempts, pause_s)
+                yield pd.DataFrame(rows, columns=["key", "result", "error", "attempts"])
+                time.sleep(pause_s)
+
+    return k.mapInPandas(run, RESULT_SCHEMA)

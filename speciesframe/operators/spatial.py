@@ -95,7 +95,6 @@ def annotate_climate(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...]
         covered = covered.unionByName(p)
     valid = (
         cells.filter(~((F.col("value") == F.col("nodata")) | F.isnan("value")))
-        .dropDuplicates(["file_name", "row", "col"])
         .join(F.broadcast(grid_of_file), "file_name")
         .select(F.col("grid").alias("_grid"), F.col("row").alias("_row"), F.col("col").alias("_col"),
                 F.split("file_name", "_").getItem(1).alias("variable"), "value")

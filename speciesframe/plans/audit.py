@@ -52,18 +52,34 @@ def missed_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rerun_worklists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, validated taxa to rerun: all missed, download, cleaning and spatial lists."""
     legacy = _legacy(spark, tables_dir)
-    return au.rerun_worklists(legacy, au.stage_gaps(legacy))
+    return au.rerun_worklists(au.taxon_lines(legacy, lg.VALIDATED), au.stage_gaps(legacy))
 
 
 def triage_to_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, to_check taxa sorted into lineage reruns and taxonomic issues."""
-    return au.triage_to_check(_legacy(spark, tables_dir))
+    return au.triage_to_check(au.taxon_lines(_legacy(spark, tables_dir), lg.TOCHECK))
 
 
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven audit counts per run."""
     legacy = _legacy(spark, tables_dir)
-    return au.audit_summary(legacy, au.stage_gaps(legacy), au.triage_to_check(legacy))
+    return au.audit_summary(_runs(legacy), au.stage_gaps(legacy), au.triage_to_check(au.taxon_lines(legacy, lg.TOCHECK)))
+
+
+def _runs(legacy: DataFrame) -> DataFrame:
+    return lg.with_run(legacy).select("run").distinct()
+
+
+def write_audit(runs: DataFrame, sets: DataFrame, validated: DataFrame, to_check: DataFrame, out: str) -> DataFrame:
+    """Write the rerun lists, triage lists and summary of the given runs; return the summary rows."""
+    gaps = config.materialize(au.gaps_between(sets), "gaps")
+    triage = au.triage_to_check(to_check)
+    lists = au.rerun_worklists(validated, gaps)
+    lists.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "list").json(f"{out}/rerun_lists")
+    triage.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "kind").json(f"{out}/to_check_triage")
+    rows = config.materialize(au.audit_summary(runs, gaps, triage), "audit_summary")
+    rows.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run").json(f"{out}/audit_summary")
+    return rows
 
 
 def audit_job(spark: SparkSession, tables_dir: str, window_start: str | None = None, run_ts: str | None = None,
@@ -74,18 +90,8 @@ def audit_job(spark: SparkSession, tables_dir: str, window_start: str | None = N
     """
     out = output_dir or config.run_folder(spark, "audit_job")
     legacy = _legacy(spark, tables_dir, window_start, run_ts)
-    gaps = au.stage_gaps(legacy)
-    gaps.write.mode("overwrite").parquet(f"{out}/gap_rows")
-    gaps = spark.read.parquet(f"{out}/gap_rows")
-    triage = au.triage_to_check(legacy)
-    summary = au.audit_summary(legacy, gaps, triage)
-    lists = au.rerun_worklists(legacy, gaps)
-    lists.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "list").json(f"{out}/rerun_lists")
-    triage.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "kind").json(f"{out}/to_check_triage")
-    summary.write.mode("overwrite").parquet(f"{out}/summary_rows")
-    rows = spark.read.parquet(f"{out}/summary_rows")
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run").json(f"{out}/audit_summary")
-    return rows
+    validated, to_check = au.taxon_lines(legacy, lg.VALIDATED), au.taxon_lines(legacy, lg.TOCHECK)
+    return write_audit(_runs(legacy), au.stage_sets(legacy), validated, to_check, out)
 
 
 def taxonomy_rerun_job(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,
@@ -93,7 +99,7 @@ def taxonomy_rerun_job(spark: SparkSession, tables_dir: str, run_ts: str = DEFAU
     """Re-validate taxa flagged for a lineage rerun, without the gate; outputs and log append as a taxonomy run."""
     out = output_dir or config.run_folder(spark, "taxonomy_rerun_job")
     t = Tables(spark, tables_dir)
-    rerun = au.triage_to_check(t.legacy_lines).filter(F.col("kind") == "rerun")
+    rerun = au.triage_to_check(au.taxon_lines(t.legacy_lines, lg.TOCHECK)).filter(F.col("kind") == "rerun")
     narrowed = rerun.select("tax_id", "accession", "species").distinct()
     routed = tx.validate_taxa(narrowed, t.ena_lineage, t.name_lookups)
     log = GateLog(spark, gate_log_path or f"{out}/gate_log", base=t.gate_history)

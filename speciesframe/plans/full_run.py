@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..operators import audit as au
 from ..operators import genes as gn
 from ..operators import provenance as pv
 from ..operators import ranges as rg
 from ..operators import summaries as sm
-from ..sources.gtf_lines import distinct_lines
-from ..sources.io import GateLog, append_table, write_jsonl
+from ..sources.io import GateLog, append_table, list_files, write_jsonl
 from . import audit as audit_plans
 from .cleaning import run_cleaning
 from .genes import GENE_TABLE, PROVENANCE_TABLE
@@ -25,7 +25,7 @@ def full_run(spark: SparkSession, tables_dir: str, page_size: int = 10, max_page
              run_ts: str = DEFAULT_RUN_TS, output_dir: str | None = None) -> DataFrame:
     """Taxonomy, downloads, cleaning, spatial annotation, summaries, ranges, provenance, genes and the audit.
 
-    Returns one row per stage with the rows it wrote.
+    Returns one row per stage with the rows it wrote. The audit is of this run's own rows and files.
     """
     out = output_dir or config.run_folder(spark, "full_run")
     s = SpatialStages(spark, tables_dir, page_size=page_size, max_pages=max_pages)
@@ -64,11 +64,16 @@ def full_run(spark: SparkSession, tables_dir: str, page_size: int = 10, max_page
     status = gn.stage_gtf(gn.lookup_gtf_urls(validated, t.genome_catalog), t.staged_gtf, t.gtf_lines)
     status.write.mode("overwrite").parquet(f"{out}/staging_status_rows")
     manifest = spark.read.parquet(f"{out}/staging_status_rows").filter(F.col("status") == "DOWNLOADED").drop("status")
-    append_table(gn.load_genes(manifest, distinct_lines(t.gtf_lines)), f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
+    append_table(gn.load_genes(manifest, t.gtf_lines), f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
                  cluster_by=("accession", "record_type", "gene_biotype"))
     counts.append(("genes", spark.read.parquet(f"{out}/tables/gene_annotations").count()))
 
-    summary = audit_plans.audit_job(spark, tables_dir, output_dir=f"{out}/audit")
+    failed = spark.read.parquet(f"{out}/status").filter(F.col("status") == "FAILURE")
+    files = list_files(spark, f"{out}/occurrences/raw", "occ_*.jsonl").union(list_files(spark, f"{out}/occurrences/cleaned", "occ_*.jsonl"))
+    summary = audit_plans.write_audit(
+        spark.range(1).select(F.lit(run_ts).alias("run")), au.run_sets(run_ts, validated, failed, files, annotated),
+        validated.withColumn("run", F.lit(run_ts)), routed.filter(F.col("status") == "to_check").withColumn("run", F.lit(run_ts)), f"{out}/audit",
+    )
     counts.append(("audit", summary.count()))
 
     return spark.createDataFrame(counts, "stage string, rows bigint")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.gtf import GTF_KEYS
-from ..functions.names import WS_CHARS
+from ..functions.names import WS_CHARS, base_name
 from ..operators import genes as gn
 from ..operators import provenance as pv
-from ..sources.gtf_lines import distinct_lines, parse_lines, skipped_lines
-from ..sources.io import append_table, write_jsonl
+from ..sources.gtf_lines import parse_lines, skipped_lines
+from ..sources.io import append_table, list_files, write_jsonl, write_named_files
 from ..tables import Tables
 from .stages import Stages
 
@@ -40,22 +40,21 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
                    output_dir: str | None = None) -> DataFrame:
     """Stage newly downloaded annotation files and write the manifest and every staging status.
 
-    Downloaded content is written gzip-compressed, one folder per staged file under the
-    run's staging folder; the manifest lists the logical ``gtf_path`` of each.
+    Each file is written gzip-compressed at its ``gtf_path`` under ``output_dir``. Files that are
+    already there are skipped, so a second run into the same folder stages and returns nothing.
     """
     out = output_dir or config.run_folder(spark, "gtf_ingest_job")
     t = Tables(spark, tables_dir)
-    status = gn.stage_gtf(lookup_gtf_urls(spark, tables_dir), t.staged_gtf, t.gtf_lines, staging_path)
-    status.write.mode("overwrite").parquet(f"{out}/staging_status_rows")
-    status = spark.read.parquet(f"{out}/staging_status_rows")
+    prefix = staging_path.rstrip("/") + "/"
+    here = list_files(spark, f"{out}/{staging_path}", "*.gtf.gz").select(F.concat(F.lit(prefix), base_name(F.col("path"))).alias("gtf_path"))
+    staged = t.staged_gtf.select("gtf_path").union(here)
+    status = config.materialize(gn.stage_gtf(lookup_gtf_urls(spark, tables_dir), staged, t.gtf_lines, staging_path), "staging_status")
     manifest = status.filter(F.col("status") == "DOWNLOADED").drop("status")
-    files = distinct_lines(t.gtf_lines).join(manifest.select("gtf_url", "accession").distinct(), "gtf_url")
-    (
-        files.select(F.concat(F.col("accession"), F.lit(".gtf.gz")).alias("gtf_file"), "line_no",
-                     F.col("line").cast("string").alias("value"))
-        .repartition("gtf_file").sortWithinPartitions("gtf_file", "line_no").drop("line_no")
-        .write.mode("overwrite").option("compression", "gzip").partitionBy("gtf_file").text(f"{out}/{staging_path}")
+    files = manifest.groupBy("gtf_path").agg(F.min("gtf_url").alias("gtf_url"))
+    lines = t.gtf_lines.join(files, "gtf_url").select(
+        base_name(F.col("gtf_path")).alias("file_name"), "line_no", F.col("line").cast("string").alias("value")
     )
+    write_named_files(lines, f"{out}/{staging_path}", "text", order=("line_no",), compression="gzip")
     write_jsonl(manifest, f"{out}/gtf_manifest")
     write_jsonl(status, f"{out}/staging_status")
     return manifest
@@ -63,12 +62,12 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
 
 def parse_gtf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of every annotation file line."""
-    return parse_lines(distinct_lines(Tables(spark, tables_dir).gtf_lines))
+    return parse_lines(Tables(spark, tables_dir).gtf_lines)
 
 
 def gtf_skipped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotation file lines that give no feature row, with the reason."""
-    return skipped_lines(distinct_lines(Tables(spark, tables_dir).gtf_lines))
+    return skipped_lines(Tables(spark, tables_dir).gtf_lines)
 
 
 def gene_biotype_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,18 +82,18 @@ def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
     manifest = manifest_rows(spark, tables_dir)
     manifest.write.mode("overwrite").parquet(f"{out}/manifest_rows")
     manifest = spark.read.parquet(f"{out}/manifest_rows")
-    genes = gn.load_genes(manifest, distinct_lines(t.gtf_lines))
+    genes = gn.load_genes(manifest, t.gtf_lines)
     genes.write.mode("overwrite").parquet(f"{out}/gene_rows")
     rows = spark.read.parquet(f"{out}/gene_rows")
     append_table(rows, f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
                  cluster_by=("accession", "record_type", "gene_biotype"))
-    write_jsonl(gn.gtf_file_status(manifest, distinct_lines(t.gtf_lines)), f"{out}/gtf_file_status")
+    write_jsonl(gn.gtf_file_status(manifest, t.gtf_lines), f"{out}/gtf_file_status")
     return rows
 
 
 def gtf_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per manifest file: SUCCESS, EMPTY or FAILED."""
-    return gn.gtf_file_status(manifest_rows(spark, tables_dir), distinct_lines(Tables(spark, tables_dir).gtf_lines))
+    return gn.gtf_file_status(manifest_rows(spark, tables_dir), Tables(spark, tables_dir).gtf_lines)
 
 
 def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv.PORTAL_PREFIX,
@@ -115,8 +114,7 @@ def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv
 _WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WS_CHARS) + "]"
 
 _CLASSIFIED_LINES_SQL = f"""
-WITH l AS (SELECT DISTINCT gtf_url, line_no, line FROM gtf_lines),
-d AS (SELECT gtf_url, line_no, try(decode(line)) AS text FROM l),
+WITH d AS (SELECT gtf_url, line_no, try(decode(line)) AS text FROM gtf_lines),
 t AS (SELECT gtf_url, line_no, text, regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g') AS s FROM d),
 c AS (
   SELECT gtf_url, line_no, s, string_split(s, chr(9)) AS parts,

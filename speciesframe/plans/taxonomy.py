@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.names import occurrence_file_name, species_key
+from ..operators import lookup
 from ..operators import taxonomy as tx
 from ..sources import catalog as cat
 from ..sources.io import GateLog, append_table, write_jsonl
@@ -65,6 +68,19 @@ def route_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.validate_taxa(cat.scan_catalog(t.genome_catalog), t.ena_lineage, t.name_lookups)
 
 
+def two_part_names(names: list[str | None]) -> list[str | None]:
+    """Genus and species epithet of each name."""
+    return [" ".join(n.split()[:2]) if n else None for n in names]
+
+
+def batched_lookup(spark: SparkSession, tables_dir: str, service: Callable[[list], list] = two_part_names) -> DataFrame:
+    """Ask a name service about the species of every finished catalog taxon.
+
+    ``service`` maps a list of names to a list of answers; the default needs no network.
+    """
+    return lookup.batched_lookup(scan_catalog(spark, tables_dir), service, key_col="species", pause_s=0.0)
+
+
 def species_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File-safe species key and occurrence file name of each catalog taxon."""
     rows = scan_catalog(spark, tables_dir)

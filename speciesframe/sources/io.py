@@ -27,23 +27,22 @@ def read_jsonl(spark: SparkSession, path: str, schema: str, strict: bool = True)
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
-def write_per_species(df: DataFrame, path: str, key: str = "species_key", expected: DataFrame | None = None) -> str:
-    """Write one JSON-lines file ``occ_<key>.jsonl`` per species key, replacing an older one of that key.
+def write_named_files(rows: DataFrame, path: str, fmt: str, order: tuple[str, ...] = (), **options: str) -> None:
+    """Write the rows of each ``file_name`` into the file of that name, replacing an older one.
 
-    Rows are shuffled by file, so each species lies in one task; the download limit bounds its rows.
-    The files are written aside and then renamed one by one, so a reader never sees half a file.
-    Keys in ``expected`` (a frame with the key column) that have no rows get an empty file.
+    Rows are shuffled by file, so each file is written by one task, sorted by the ``order`` columns,
+    which are then dropped. The files are written aside and then renamed one by one, so a reader
+    never sees half a file.
     """
-    spark = df.sparkSession
+    spark = rows.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     hadoop = jvm.org.apache.hadoop.fs
     fs = hadoop.Path(path).getFileSystem(conf)
     target = fs.makeQualified(hadoop.Path(path))
     aside = hadoop.Path(target, f"_writing-{uuid.uuid4().hex[:12]}")
-    name = F.concat(F.lit("occ_"), F.coalesce(F.col(key), F.lit("")), F.lit(".jsonl"))
     (
-        df.withColumn("file_name", name).repartition("file_name").sortWithinPartitions("file_name")
-        .write.option("ignoreNullFields", "false").partitionBy("file_name").json(aside.toString())
+        rows.repartition("file_name").sortWithinPartitions("file_name", *order).drop(*order)
+        .write.options(**options).partitionBy("file_name").format(fmt).save(aside.toString())
     )
     files = hadoop.FileContext.getFileContext(target.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -52,7 +51,21 @@ def write_per_species(df: DataFrame, path: str, key: str = "species_key", expect
         file_name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
         files.rename(part.getPath(), hadoop.Path(target, file_name), overwrite)
     fs.delete(aside, True)
+
+
+def write_per_species(df: DataFrame, path: str, key: str = "species_key", expected: DataFrame | None = None) -> str:
+    """Write one JSON-lines file ``occ_<key>.jsonl`` per species key, replacing an older one of that key.
+
+    The download limit bounds the rows of a species. Keys in ``expected`` (a frame with the key column)
+    that have no rows get an empty file.
+    """
+    name = F.concat(F.lit("occ_"), F.coalesce(F.col(key), F.lit("")), F.lit(".jsonl"))
+    write_named_files(df.withColumn("file_name", name), path, "json", ignoreNullFields="false")
     if expected is not None:
+        spark = df.sparkSession
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        target = hadoop.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         empty = expected.select(key).distinct().join(df.select(key).distinct(), key, "left_anti").select(name.alias("file_name"))
         for row in empty.toLocalIterator():
             fs.create(hadoop.Path(target, row.file_name), True).close()
@@ -87,6 +100,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """``path`` of every file of a folder whose name fits; none if there is no such folder. No content is read."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "path string")
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path")
+
+
 class GateLog:
     """Append-only log of taxa already processed: an optional base table plus a folder of appended runs."""
 

@@ -120,7 +120,7 @@ def climate_layer_cells(cells: DataFrame, required_crs: str = "EPSG:4326") -> Da
         (F.col("x0") + (F.col("col") + 0.5) * F.col("dx")).alias("lon"),
         (F.col("y0") - (F.col("row") + 0.5) * F.col("dy")).alias("lat"),
         value.cast("double").alias("value"),
-    ).dropDuplicates(["variable", "row", "col"])
+    )
 
 
 def read_geojson_polygons(spark, path: str, id_field: str, properties: tuple[str, ...] = ()) -> DataFrame:

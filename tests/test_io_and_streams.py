@@ -69,6 +69,8 @@ def test_batched_lookup_retries_and_failure_rows(spark):
     assert len(rows) == 5
     assert rows["a"].result == "A" and rows["a"].attempts == 2 and rows["a"].error is None
     assert rows["bad"].result is None and rows["bad"].attempts == 3 and "rejected" in rows["bad"].error
+    rows = {r.key: r for r in batched_lookup(keys, service, batch_size=5, max_attempts=2, pause_s=0.0, partitions=1).collect()}
+    assert {k: r.result for k, r in rows.items()} == {"a": "A", "b": "B", "c": "C", "bad": None, "d": "D"}
 
 
 def test_snapshot_log_keeps_latest_version_and_replays_cleanly(spark, scratch):
@@ -107,15 +109,33 @@ def test_parse_annotation_lines(spark):
     assert reasons == {1: "comment", 2: "blank", 5: "short", 6: "undecodable"}
 
 
-def test_copied_annotation_lines_count_once(spark, scratch):
+def test_annotation_files_are_staged_once_at_their_path(spark, scratch, data_root):
+    import gzip
+
     from speciesframe.plans import genes
 
-    url = "https://example.org/species/Alpha_beta/GCA_000002.1/geneset/2024/a.gtf.gz"
-    gene = b"1\tsrc\tgene\t1\t9\t.\t+\t.\tgene_id \"G1\";"
-    rows = [(url, 1, b"#c"), (url, 1, b"#c"), (url, 2, gene), (url, 2, gene), (url, 3, gene)]
-    spark.createDataFrame(rows, "gtf_url string, line_no long, line binary").write.parquet(f"{scratch}/gtf_lines.parquet")
-    assert sorted(r.line_no for r in genes.parse_gtf(spark, scratch).collect()) == [2, 3]
-    assert [(r.line_no, r.reason) for r in genes.gtf_skipped_lines(spark, scratch).collect()] == [(1, "comment")]
+    tables = f"{data_root}/sf0.001"
+    staged = genes.gtf_ingest_job(spark, tables, output_dir=scratch).collect()
+    assert staged
+    lines = spark.read.parquet(f"{tables}/gtf_lines.parquet")
+    for r in staged:
+        own = lines.where(lines.gtf_url == r.gtf_url).orderBy("line_no").collect()
+        with gzip.open(f"{scratch}/{r.gtf_path}") as f:
+            assert f.read() == b"".join(bytes(x.line) + b"\n" for x in own)
+    assert genes.gtf_ingest_job(spark, tables, output_dir=scratch).count() == 0
+
+
+def test_audit_of_a_run_just_made(spark):
+    from speciesframe.operators import audit
+
+    taxa = lambda *names: spark.createDataFrame([(n,) for n in names], "species string")
+    files = ["/o/occurrences/raw/occ_A_a.jsonl", "/o/occurrences/raw/occ_B_b.jsonl", "/o/occurrences/cleaned/occ_A_a.jsonl"]
+    sets = audit.run_sets("r", taxa("A a", "B b", "C c", "D d", None), taxa("D d"), spark.createDataFrame([(f,) for f in files], "path string"), taxa("A a"))
+    gaps = {r.species_key: (r.download_gap, r.uncaptured_gap, r.cleaning_gap, r.missed) for r in audit.gaps_between(sets).collect()}
+    assert gaps == {
+        "A_a": (False, False, False, False), "B_b": (False, False, True, True),
+        "C_c": (True, True, False, True), "D_d": (True, False, False, True),
+    }
 
 
 def test_read_jsonl_round_trip_and_malformed_lines(spark, scratch):
