@@ -3,6 +3,7 @@
 A linear-chain conditional random field labels each line content or boilerplate; Viterbi decoding
 finds the likeliest labels of a whole text. The field is fitted on a bounded sample of documents
 with known quality: their lines take the document's label, repeated lines count as boilerplate.
+Long texts are cut into stretches of lines, of which a bounded number, drawn evenly, is used.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from speciesframe.llm.quality import KIND
 from speciesframe.llm.words import shingles, word_hashes
 
 SAMPLE_DOCS = 3000
-SAMPLE_LINES = 40
+STRETCH_LINES = 40
+SAMPLE_STRETCHES = 4000
 CONTENT_SHARE = 0.3
 N_KINDS = int(KIND.max()) + 1
 # Words end at a space or one of the five control characters for white space.
@@ -60,10 +62,13 @@ def fit_field(texts: list[tuple[str, int]], rounds: int = 300) -> tuple[np.ndarr
     """Line weights and the 2 x 2 step weights that make the given labels likeliest (gradient ascent)."""
     sequences = []
     for text, good in texts:
-        lines = base_counts(text)[1][:SAMPLE_LINES]
-        if lines:
-            x = line_features(lines)
-            sequences.append((x, np.where(x[:, -3] > 0, 0, good)))
+        lines = base_counts(text)[1]
+        x = line_features(lines) if lines else np.zeros((0, N_KINDS + 4))
+        for i in range(0, len(x), STRETCH_LINES):
+            part = x[i : i + STRETCH_LINES]
+            sequences.append((part, np.where(part[:, -3] > 0, 0, good)))
+    if len(sequences) > SAMPLE_STRETCHES:
+        sequences = [sequences[i] for i in np.linspace(0, len(sequences) - 1, SAMPLE_STRETCHES).astype(int)]
     if not sequences:
         return np.zeros(N_KINDS + 4), np.zeros((2, 2))
     length = max(len(y) for _, y in sequences)
