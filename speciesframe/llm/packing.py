@@ -9,11 +9,11 @@ further whole sequences and at most one of each smaller power of two. No shuffle
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,37 +21,48 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 END_ID = 1
 # How byte-level BPE splits a text before it merges bytes; merges never cross these pieces.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 300_000
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The faster library can't split a text at such a run of white space.
+LONG_SPACE = re.compile(r"\s{10000}")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class TokenIds(dict):
-    """Packed little-endian 32-bit ids of each piece of text seen so far."""
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TokenIds:
+    """Packed little-endian 32-bit ids of texts, as the byte-level BPE file ``path`` has them.
+
+    Its ids are in the order of its merges, so they can serve as ranks for the faster library.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
+        import tiktoken
         from tokenizers import Tokenizer
 
         with open(path) as f:
             self.tokenizer = Tokenizer.from_str(f.read())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        letters = byte_of_letter()
+        ranks = {bytes(letters[c] for c in t): i for t, i in self.tokenizer.get_vocab().items() if t not in self.special}
+        self.ranked = tiktoken.Encoding(path, pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids = self.whole(piece)
-        return ids
-
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(s in text for s in self.special):
+        if LONG_SPACE.search(text) or any(s in text for s in self.special):
             return self.whole(text)
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        return np.array(self.ranked.encode_ordinary(text), "<u4").tobytes()
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:

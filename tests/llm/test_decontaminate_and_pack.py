@@ -47,7 +47,7 @@ def test_passages_equal_a_plain_search(spark, monkeypatch, block):
 
 
 def test_packed_ids_give_back_every_document(spark):
-    texts = [None, "", "a", "Some words, don't 12 ü\n\n  end  ", "long text of words é " * 3000, "<|endoftext|> x", "a", "한 1"]
+    texts = [None, "", "a", "Some words, don't 12 ü\n\n  end  ", "long text of words é " * 3000, "<|endoftext|> x", "a", "한 1", " " * 1_000_000 + "a"]
     docs = spark.createDataFrame([(i if i else None, t, "own") for i, t in enumerate(texts)], DOCS).repartition(3)
     rows = packing.pack(docs, packing.default_tokenizer()).collect()
     whole = packing.TokenIds(packing.default_tokenizer()).whole
