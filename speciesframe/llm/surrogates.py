@@ -29,9 +29,10 @@ FAMILY = {
 # Titles that tell a gender.
 TITLES = {"f": ["Mrs.", "Ms.", "Frau", "Mme", "Señora", "Г-жа"], "m": ["Mr.", "Herr", "Monsieur", "Señor", "Г-н"]}
 _TITLE = "|".join(t.replace(".", r"\.") for g in TITLES.values() for t in g)
+# A quoted secret has any length and ends at its closing quote, or with the line where that is missing.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+.-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "secret": r"(?i:token|secret|password|passwd|api_?key)\s{0,9}[=:]\s{0,9}[\"'][^\"'\n]{8,200}[\"']",
+    "secret": r"(?i:token|secret|password|passwd|api_?key)\s{0,9}[=:]\s{0,9}(?:\"[^\"\r\n]{8,}+\"?|'[^'\r\n]{8,}+'?)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?![\w])",
@@ -63,34 +64,40 @@ def _name(entity: Column, digest: Column) -> Column:
     return F.concat_ws(" ", title, F.when(F.size(parts) > 2, first), F.concat(family, F.translate(F.substring(digest, 17, 4), "0123456789", "ghijklmnop")))
 
 
-def _characters(entity: Column, digests: Column) -> Column:
-    """Digits, capitals and small letters drawn anew one by one; everything else stays."""
+def _characters(entity: Column, digest: Column) -> Column:
+    """Digits, capitals and small letters drawn anew one by one; everything else stays.
+
+    Each 16 characters have a hash of their own, so the work grows with the length only.
+    """
     def draw(c: Column, i: Column) -> Column:
-        n = F.conv(F.substring(digests, i * 4 + 1, 4), 16, 10).cast("int")
+        block = F.sha2(F.concat_ws("\n", digest, F.floor(i / 16).cast("string")), 256)
+        n = F.conv(F.substring(block, i % 16 * 4 + 1, 4), 16, 10).cast("int")
         number, upper = (n % 10).cast("string"), F.char(n % 26 + 65)
         return F.when(c.rlike("^[0-9]$"), number).when(c.rlike(r"^\p{Lu}$"), upper).when(c.rlike(r"^\p{L}$"), F.lower(upper)).otherwise(c)
 
     return F.array_join(F.transform(F.split(entity, ""), draw), "")
 
 
-def _surrogate(key: str) -> Column:
-    """A value of the same form, from the key, the entity and how often it drew before."""
-    entity, again = F.col("entity"), F.col("draw").cast("string")
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), F.col("kind"), entity, again), 256)
-    blocks = F.transform(F.sequence(F.lit(0), (F.length(entity) / 16).cast("int")), lambda i: F.sha2(F.concat_ws("\n", digest, i.cast("string")), 256))
-    digests = F.array_join(blocks, "")
+def _digest(key: str) -> Column:
+    """What a surrogate is drawn from: the key, the entity and how often it drew before."""
+    return F.sha2(F.concat_ws("\n", F.lit(key), "kind", "entity", F.col("draw").cast("string")), 256)
+
+
+def _surrogate() -> Column:
+    """A value of the same form as ``entity``, drawn from ``digest``."""
+    entity, digest = F.col("entity"), F.col("digest")
     octet = lambda i: (F.conv(F.substring(digest, 4 * i + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string")
     # The part of a secret before its quotes says what it is and stays.
-    quoted, named = F.regexp_extract(entity, "[\"'].*$", 0), F.regexp_replace(entity, "[\"'].*$", "")
+    quoted, named = F.regexp_extract(entity, "(?s)[\"'].*$", 0), F.regexp_replace(entity, "(?s)[\"'].*$", "")
     # Hosts lie under names that are reserved for examples, so no surrogate is anybody's address.
     last = F.lower(F.substring_index(entity, ".", -1))
     host = F.concat(F.lit("@h"), F.substring(digest, 1, 8), F.lit(".example."), F.when(last.isin("net", "org"), last).otherwise("com"))
     return (
         F.when(F.col("kind") == "ip", F.concat_ws(".", *[octet(i) for i in range(4)]))
         .when(F.col("kind") == "name", _name(entity, digest))
-        .when(F.col("kind") == "secret", F.concat(named, _characters(quoted, digests)))
-        .when(F.col("kind") == "email", F.concat(_characters(F.substring_index(entity, "@", 1), digests), host))
-        .otherwise(_characters(entity, digests))
+        .when(F.col("kind") == "secret", F.concat(named, _characters(quoted, digest)))
+        .when(F.col("kind") == "email", F.concat(_characters(F.substring_index(entity, "@", 1), digest), host))
+        .otherwise(_characters(entity, digest))
     )
 
 
@@ -99,7 +106,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     left = materialize(entities.select("entity", _kind(F.col("entity")).alias("kind"), F.lit(0).alias("draw")), "entities")
     known, done = left.select(F.col("entity").alias("surrogate")), None
     while True:
-        drawn = materialize(left.withColumn("surrogate", _surrogate(key)), "drawn")
+        drawn = materialize(left.withColumn("digest", _digest(key)).withColumn("surrogate", _surrogate()).drop("digest"), "drawn")
         taken = known if done is None else known.union(done.select("surrogate"))
         # The lowest entity keeps a surrogate that several drew.
         owner = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity")).join(taken, "surrogate", "left_anti")

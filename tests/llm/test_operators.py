@@ -35,6 +35,17 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert text[1].split()[1] == text[2].split()[0] and "Mrs. " in text[1]
 
 
+def test_long_secrets_are_replaced(spark):
+    # Made-up secrets: a long one, one with the other quote inside, one that is never closed.
+    long = "aB3." * 5000
+    texts = [f'x token="{long}" y', "password = \"it's Hidden77\" z", "api_key: 'Qwerty123456\nnext"]
+    docs = spark.createDataFrame([(i, t, "r") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert [len(got[i]) for i in range(3)] == [len(t) for t in texts]
+    assert got[0].startswith('x token="') and got[0].endswith('" y') and "aB3.aB3." not in got[0]
+    assert "Hidden" not in got[1] and got[1].endswith('" z') and "Qwerty" not in got[2] and got[2].endswith("\nnext")
+
+
 def test_chats_read_back(spark):
     turns = [(1, 0, "user", "a <|end|>\n \\<| b"), (1, 1, "assistant", "x\\"), (1, 2, None, None), (1, 3, "assistant", "<<||")]
     formatted = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
