@@ -39,7 +39,7 @@ PATTERNS = {
     "name": rf"(?:{_TITLE}) \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
 # A text without any of these characters next to each other can hold no entity.
-_HINT = r"@|\d{2}|[\"']|" + _TITLE
+_HINT = r"@|\d{2}|\d\.\d|[\"']|" + _TITLE
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 

@@ -46,6 +46,15 @@ def test_long_secrets_are_replaced(spark):
     assert "Hidden" not in got[1] and got[1].endswith('" z') and "Qwerty" not in got[2] and got[2].endswith("\nnext")
 
 
+def test_shortest_entities_are_replaced(spark):
+    # Made-up entities, each the shortest that its pattern takes.
+    shortest = {"email": "a@b.c", "secret": "token='abcdefgh", "ip": "8.8.8.8", "phone": "+12345", "card": "1234567812345678", "name": "Mr. Xy"}
+    assert set(shortest) == set(surrogates.PATTERNS)
+    docs = spark.createDataFrame([(i, f"see {e}", "r") for i, e in enumerate(shortest.values())], DOCS)
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
+    assert [e for i, e in enumerate(shortest.values()) if e in got[i]] == []
+
+
 def test_chats_read_back(spark):
     turns = [(1, 0, "user", "a <|end|>\n \\<| b"), (1, 1, "assistant", "x\\"), (1, 2, None, None), (1, 3, "assistant", "<<||")]
     formatted = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
