@@ -3,6 +3,7 @@
 import random
 
 from speciesframe.llm import chat, licenses, line_rules, near_duplicates, passages, surrogates, urls
+from speciesframe.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, row string"
 
@@ -24,6 +25,17 @@ def test_near_duplicates_and_passages(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def found_between(a, b):
+    one, other = (word_hashes(" ".join(w)).astype("<u4") for w in (a, b))
+    return sorted((start, length) for start, length, *_ in passages.passages(one, other))
+
+
+def test_passages_around_different_text():
+    head, foot = prose(11, 60), prose(12, 60)
+    for n in (40, 100, 200):
+        assert found_between(head + prose(13, n) + foot, head + prose(14, n) + foot) == [(0, 60), (60 + n, 60)]
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up addresses, numbers and names.
     a, b = "mail anna.1@mail.example.com or 10.20.30.40, Mrs. Jane Doe", "anna.1@mail.example.com +1 (017) 555-7713"
