@@ -36,6 +36,14 @@ def test_passages_around_different_text():
         assert found_between(head + prose(13, n) + foot, head + prose(14, n) + foot) == [(0, 60), (60 + n, 60)]
 
 
+def test_passage_with_scattered_changes_in_many_documents(spark):
+    rng, passage = random.Random(18), prose(18, 80)
+    changed = [[f"x{rng.randrange(10**6)}" if rng.random() < 0.06 else w for w in passage] for _ in range(100)]
+    rows = [(i, " ".join(prose(100 + i, 60) + w + prose(300 + i, 60)), "r") for i, w in enumerate(changed)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).select("doc_id", "other_id").collect()
+    assert {i for r in found for i in r} == set(range(100))
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up addresses, numbers and names.
     a, b = "mail anna.1@mail.example.com or 10.20.30.40, Mrs. Jane Doe", "anna.1@mail.example.com +1 (017) 555-7713"
