@@ -36,6 +36,14 @@ def test_passages_around_different_text():
         assert found_between(head + prose(13, n) + foot, head + prose(14, n) + foot) == [(0, 60), (60 + n, 60)]
 
 
+def test_passages_with_changes_near_their_ends():
+    for n, places in ((70, (12, 58)), (60, (10, 50)), (52, (2, 49))):
+        changed = prose(15, n)
+        for i in places:
+            changed[i] = f"new{i}"
+        assert found_between(prose(16, 90) + prose(15, n), changed + prose(17, 90)) == [(90, n)]
+
+
 def test_passage_with_scattered_changes_in_many_documents(spark):
     rng, passage = random.Random(18), prose(18, 80)
     changed = [[f"x{rng.randrange(10**6)}" if rng.random() < 0.06 else w for w in passage] for _ in range(100)]
