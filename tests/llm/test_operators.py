@@ -102,6 +102,14 @@ def test_licenses_and_urls(spark):
     ]
 
 
+def test_several_notices_in_one_line(spark):
+    mit, apache = licenses.NOTICES["MIT"], licenses.NOTICES["Apache-2.0"]
+    far = " ".join(["copyright", *prose(6, 76), apache, *prose(7, 300), mit, mit])
+    docs = spark.createDataFrame([(1, f"{mit} {apache}", "r"), (2, far, "r")], DOCS)
+    got = [(r.doc_id, r.license) for r in licenses.find_licenses(docs.coalesce(1)).collect()]
+    assert got == [(1, "MIT"), (1, "Apache-2.0"), (2, "Apache-2.0"), (2, "MIT"), (2, "MIT")]
+
+
 def test_base_counts():
     assert line_rules.base_counts("a b c\na b c\n# é|")[0] == (8, 9, 2, 1, 6)
     assert line_rules.base_counts(None)[0] == (0, 0, 0, 0, 0)
