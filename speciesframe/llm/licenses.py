@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 # Usual short notices, by SPDX identifier.
 NOTICES = {
+    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-2-Clause": "This software is released under the BSD 2-Clause License.",
     "BSD-3-Clause": "This software is released under the BSD 3-Clause License.",
@@ -32,7 +33,7 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
 }
-CUE = re.compile(r"\b(?:licen[sc]ed?|released under|public domain|copyright|CC BY)\b", re.IGNORECASE)
+CUE = r"licen[sc]ed?|released under|public domain|copyright|CC BY"
 # Words that no notice is named by; any other word of a notice must stand in the line.
 COMMON = set("a the this is of to in and under work software released licensed license source code form subject terms dedicated".split())
 # A license text runs over several lines, a line rarely over this many words; longer lines are read in parts.
@@ -44,6 +45,13 @@ def _words(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
+def cues(notices: dict[str, str]) -> re.Pattern:
+    """Words of license language, and the longest naming word of each notice that has none of them."""
+    usual = re.compile(rf"\b(?:{CUE})\b", re.IGNORECASE)
+    own = {max(set(_words(n)) - COMMON or _words(n), key=lambda w: (len(w), w)) for n in notices.values() if _words(n) and not usual.search(n)}
+    return re.compile(rf"\b(?:{'|'.join([CUE, *map(re.escape, sorted(own))])})\b", re.IGNORECASE)
+
+
 def candidates(text: str, cue: re.Pattern, span: int) -> Iterator[tuple[int, int]]:
     """Start and end of each line with a cue; of a long line, of parts that overlap.
 
@@ -98,7 +106,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> Dat
     rows; repeated rows give their rows again; a line that fits no notice gives none.
     """
     notices = notices or NOTICES
-    cue, span = CUE, 2 * max(map(len, notices.values()))
+    cue, span = cues(notices), 2 * max(map(len, notices.values()))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard as zstd

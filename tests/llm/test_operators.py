@@ -102,6 +102,12 @@ def test_licenses_and_urls(spark):
     ]
 
 
+def test_every_notice_is_found(spark):
+    docs = spark.createDataFrame([(i, f"x\n{n}\ny", "r") for i, n in enumerate(licenses.NOTICES.values())], DOCS)
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+    assert got == list(enumerate(licenses.NOTICES)) and "All rights reserved." in licenses.NOTICES.values()
+
+
 def test_several_notices_in_one_line(spark):
     mit, apache = licenses.NOTICES["MIT"], licenses.NOTICES["Apache-2.0"]
     far = " ".join(["copyright", *prose(6, 76), apache, *prose(7, 300), mit, mit])
