@@ -117,13 +117,13 @@ class WordPairs:
             symbols, word, rank = symbols[stays], word[stays], rank[stays]
             # Only pairs with a new symbol have a new rank.
             hit -= np.arange(len(hit))
-            near = np.union1d(hit, hit[hit > 0] - 1)
-            rank[near[near == len(symbols) - 1]] = NONE
-            near = near[near < len(symbols) - 1]
+            near = np.concatenate([hit[hit < len(symbols) - 1], hit[hit > 0] - 1])
             rank[near] = self._ranks(symbols, word, near)
+            rank[-1:] = NONE
         order = np.argsort(np.concatenate([w for w, _ in done]), kind="stable")
         word, symbols = np.concatenate([w for w, _ in done])[order], np.concatenate([s for _, s in done])[order].astype("<u4")
-        return [s.tobytes() for s in np.split(symbols, np.flatnonzero(np.diff(word)) + 1)]
+        ids, edges = symbols.tobytes(), (4 * np.flatnonzero(np.diff(word, prepend=-1))).tolist()
+        return [ids[i:j] for i, j in zip(edges, [*edges[1:], len(ids)], strict=True)]
 
     def learn(self, words: set[str]) -> None:
         if self.held > REMEMBERED:
@@ -167,14 +167,24 @@ def codec(path: str) -> WordPairs:
     return WordPairs(path)
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """The ids of ``text`` as packed little-endian 32-bit numbers, by the vocabulary file of that path on every worker."""
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row, by the vocabulary file of that path on every worker.
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(vocabulary).encode(texts), dtype=object)
+    ``ids`` are packed little-endian 32-bit numbers; with ``decode``, ``decoded`` is the text read back from them.
+    Null and empty texts have no ids; repeated rows are encoded alike, rows without an id too. Other columns are not
+    read. Texts of any length are encoded part by part.
+    """
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = codec(vocabulary)
+        for batch in batches:
+            for _, rows in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // GROUP):
+                ids = own.encode(rows["text"])
+                out = pd.DataFrame({"doc_id": rows["doc_id"].array, "ids": ids})
+                yield out.assign(decoded=list(map(own.decode, ids))) if decode else out
 
-    return encode(text)
+    coded = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, "doc_id string, ids binary" + ", decoded string" * decode)
+    return coded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
@@ -187,19 +197,10 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids`` for every row; null and empty texts have no ids, repeated rows are encoded alike.
-
-    Other columns are not read. Texts of any length are encoded part by part.
-    """
-    return docs.select("doc_id", encoded(F.col("text"), vocabulary).alias("ids"))
-
-
 def coded_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """The number of every document's tokens, with checksums of its ids and of the text they decode to."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary)
-    return ids.select("doc_id", "ids", decoded(F.col("ids"), vocabulary).alias("decoded")).select(
+    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), vocabulary, decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -40,8 +40,10 @@ def test_ids_and_texts_equal_the_library(spark, monkeypatch, path, group):
         assert codec.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
-def test_columns(spark, path):
-    docs = spark.createDataFrame([(1, "Some words", b"x"), (None, None, b"x"), (1, "Some words", b"x")], "doc_id long, text string, ids binary")
-    coded = bpe.encode_documents(docs.repartition(2), path).withColumn("text", bpe.decoded(F.col("ids"), path))
-    assert sorted((r.doc_id or 0, r.text) for r in coded.collect()) == [(0, ""), (1, "some</w> words</w>"), (1, "some</w> words</w>")]
+def test_documents(spark, path):
+    rows = [(1, "Some words", b"x"), (None, None, b"x"), (1, "Some words", b"x"), (2, "", b"x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids binary").repartition(2)
+    coded = bpe.encode_documents(docs, path, decode=True).withColumn("again", bpe.decoded(F.col("ids"), path))
+    some = "some</w> words</w>"
+    assert sorted((r.doc_id or 0, r.decoded, r.again) for r in coded.collect()) == [(0, "", ""), (1, some, some), (1, some, some), (2, "", "")]
     assert bpe.encode_documents(docs.limit(0), path).count() == 0
