@@ -15,7 +15,7 @@ from speciesframe.llm.words import shingles, text_hash, word_hashes
 SHINGLE = 5
 
 
-def word_sequences(docs: DataFrame, marks: Callable[[np.ndarray], list], ddl: str) -> DataFrame:
+def word_sequences(docs: DataFrame, marks: Callable[[np.ndarray], list] | None = None, ddl: str = "array<long>") -> DataFrame:
     """``doc_id, copy, n_words, words`` and what ``marks`` makes of each text's shingles, written once.
 
     ``copy`` is equal for texts of equal words, ``words`` packs a 32-bit hash per word. Rows without
@@ -28,7 +28,7 @@ def word_sequences(docs: DataFrame, marks: Callable[[np.ndarray], list], ddl: st
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = word_hashes(text)
                 whole = int(text_hash(words).view(np.int64))
-                rows.append((doc_id, whole, len(words), words.astype("<u4").tobytes(), marks(shingles(words, SHINGLE))))
+                rows.append((doc_id, whole, len(words), words.astype("<u4").tobytes(), marks(shingles(words, SHINGLE)) if marks else None))
             yield pd.DataFrame(rows, columns=["doc_id", "copy", "n_words", "words", "marks"])
 
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
