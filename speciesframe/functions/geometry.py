@@ -44,6 +44,12 @@ def cross_sql(e: str, px: str, py: str) -> str:
     return f"(({e}.x2 - {e}.x1) * ({py} - {e}.y1) - ({e}.y2 - {e}.y1) * ({px} - {e}.x1))"
 
 
+def left_of_sql(e: str, px: str, py: str) -> str:
+    """Whether the point lies left of directed edge e; one on its line counts as slightly north, and less so east, of itself."""
+    cross = cross_sql(e, px, py)
+    return f"(CASE WHEN {cross} != 0 THEN {cross} > 0 WHEN {e}.x2 != {e}.x1 THEN {e}.x2 > {e}.x1 ELSE {e}.y2 < {e}.y1 END)"
+
+
 def on_edge_sql(e: str, px: str, py: str) -> str:
     return (
         f"({cross_sql(e, px, py)} = 0 AND {px} BETWEEN least({e}.x1, {e}.x2) AND greatest({e}.x1, {e}.x2)"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import haversine_m
 from ..functions.names import species_key
 from ..functions.rounding import half_even
-from ..sources.layers import band_index, centroid_cells, inside_polygons_sql, maybe_broadcast, point_cell
+from ..sources.layers import CELL_DEG, cell_cover, cell_of, centroid_cells, inside_polygons_sql, maybe_broadcast, point_cell
 
 LAT, LON, UNC = "decimalLatitude", "decimalLongitude", "coordinateUncertaintyInMeters"
 
@@ -46,17 +46,19 @@ def filter_uncertainty(df: DataFrame, min_uncertainty: float = 1000, max_uncerta
 
 
 class LandIndex:
-    """Band index of a land layer, ready to flag points strictly inside land and outside lakes."""
+    """Cell cover of a land layer, ready to flag points strictly inside land and outside lakes."""
 
-    def __init__(self, land: DataFrame, band_deg: float = 0.5):
-        self.band_deg = band_deg
-        self.index = maybe_broadcast(band_index(land, band_deg).withColumnRenamed("band", "_band"))
+    def __init__(self, land: DataFrame, cell_deg: float = CELL_DEG):
+        self.cell_deg = cell_deg
+        self.index = maybe_broadcast(cell_cover(land, cell_deg).toDF("_row", "_col", "_polys"))
 
     def flag(self, df: DataFrame, out: str = "_on_land") -> DataFrame:
-        band = F.floor(F.col(LAT) / self.band_deg)
-        j = df.withColumn("_pband", band).join(self.index, F.col("_pband") == F.col("_band"), "left")
-        hits = F.expr(inside_polygons_sql("polys", LON, LAT))
-        return j.withColumn(out, F.coalesce(F.size(hits) > 0, F.lit(False))).drop("_pband", "_band", "polys")
+        row, col = cell_of(F.col(LAT), F.col(LON), self.cell_deg)
+        j = df.withColumns({"_prow": row, "_pcol": col}).join(
+            self.index, (F.col("_prow") == F.col("_row")) & (F.col("_pcol") == F.col("_col")), "left"
+        )
+        hits = F.expr(inside_polygons_sql("_polys", LON, LAT, self.cell_deg))
+        return j.withColumn(out, F.coalesce(F.size(hits) > 0, F.lit(False))).drop("_prow", "_pcol", "_row", "_col", "_polys")
 
 
 class CentroidIndex:
@@ -80,9 +82,9 @@ class CentroidIndex:
         return j.withColumn(out, near).drop("_plat", "_plon", "_clat", "_clon", "centroids")
 
 
-def keep_on_land(df: DataFrame, land: DataFrame, band_deg: float = 0.5) -> DataFrame:
+def keep_on_land(df: DataFrame, land: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     """Keep points strictly inside some land polygon and outside its holes; boundaries count as outside."""
-    return LandIndex(land, band_deg).flag(df).filter("_on_land").drop("_on_land")
+    return LandIndex(land, cell_deg).flag(df).filter("_on_land").drop("_on_land")
 
 
 def drop_near_centroids(df: DataFrame, centroids: DataFrame, max_dist_m: float = 5000, cell_deg: float = 0.5) -> DataFrame:
@@ -110,11 +112,10 @@ class Cleaner:
     """The cleaning rules with their parameters and layer indexes, built once per job."""
 
     def __init__(self, land: DataFrame, centroids: DataFrame, min_uncertainty: float = 1000,
-                 max_uncertainty: float = 5000, max_centroid_dist: float = 5000, band_deg: float = 0.5,
-                 cell_deg: float = 0.5):
+                 max_uncertainty: float = 5000, max_centroid_dist: float = 5000, cell_deg: float = CELL_DEG):
         self.min_uncertainty = min_uncertainty
         self.max_uncertainty = max_uncertainty
-        self.land = LandIndex(land, band_deg)
+        self.land = LandIndex(land, cell_deg)
         self.centroids = CentroidIndex(centroids, max_centroid_dist, cell_deg)
 
     def clean(self, raw: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def stage_gtf(urls: DataFrame, staged: DataFrame, lines: DataFrame, staging_path
     """
     prefix = staging_path.rstrip("/") + "/"
     has_acc = F.col("accession").isNotNull() & (F.col("accession") != "")
-    path = F.when(F.col("accession").isNotNull(), F.concat(F.lit(prefix), F.col("accession"), F.lit(".gtf.gz")))
+    path = F.when(has_acc, F.concat(F.lit(prefix), F.col("accession"), F.lit(".gtf.gz")))
     u = urls.withColumn("gtf_path", path)
     listed = staged.select(F.col("gtf_path").alias("_listed")).distinct()
     fetched = lines.select(F.col("gtf_url").alias("_fetched")).distinct()
@@ -55,9 +55,14 @@ def stage_gtf(urls: DataFrame, staged: DataFrame, lines: DataFrame, staging_path
     return j.select("accession", "species", "tax_id", "gtf_path", "gtf_url", status.alias("status"))
 
 
+def _listed_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw lines of the manifest's files, so that no other line is parsed."""
+    return lines.join(manifest.select("gtf_url").distinct(), "gtf_url", "left_semi")
+
+
 def load_genes(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Feature rows of every manifest file, with the manifest's accession; repeated manifest rows load twice."""
-    parsed = parse_lines(lines).drop("accession")
+    parsed = parse_lines(_listed_lines(manifest, lines)).drop("accession")
     m = manifest.select(F.col("accession").alias("_acc"), F.col("gtf_url").alias("_url"))
     j = m.join(parsed, m["_url"] == parsed["gtf_url"])
     return j.select(F.col("_acc").alias("accession"), "record_type", *GTF_KEYS)
@@ -65,6 +70,7 @@ def load_genes(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def gtf_file_status(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Per manifest row: SUCCESS (rows loaded), EMPTY (readable, no row kept) or FAILED (no readable content)."""
+    lines = _listed_lines(manifest, lines)
     parsed = parse_lines(lines)
     kept = parsed.groupBy(F.col("gtf_url").alias("_u1")).agg(F.count(F.lit(1)).alias("_kept"))
     present = lines.groupBy(F.col("gtf_url").alias("_u2")).agg(F.count(F.lit(1)).alias("_lines"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import materialize
@@ -51,8 +51,9 @@ def current_versions(records: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def usable_records(current: DataFrame) -> DataFrame:
-    return current.filter(
+def is_usable() -> Column:
+    """Whether a snapshot row may serve as a record of its taxon."""
+    return (
         F.col("basisOfRecord").isin(*USABLE_BASIS)
         & (F.col("occurrenceStatus") == "PRESENT")
         & F.col("decimalLatitude").isNotNull()
@@ -61,6 +62,10 @@ def usable_records(current: DataFrame) -> DataFrame:
     )
 
 
+def usable_records(current: DataFrame) -> DataFrame:
+    return current.filter(is_usable())
+
+
 def records_by_usage_key(records: DataFrame, keys: DataFrame, limit: int = 150) -> DataFrame:
     """Usable current records matching each usage key by taxonKey or speciesKey, the ``limit`` smallest gbifIDs.
 
@@ -159,3 +164,45 @@ def download_summary(status: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("status") == "SUCCESS", F.col("n_occurrences"))), F.lit(0))
         .cast("bigint").alias("occurrences_written"),
     )
+
+
+def processed_taxa(log: DataFrame) -> DataFrame:
+    """Every validated ``tax_id, gbif_usageKey`` of the log with its latest ``last_seen`` and, from then, accession and species."""
+    name = F.struct(F.col("accession").isNull(), "accession", F.col("species").isNull(), "species")
+    by_date = (
+        log.filter((F.col("status") == "validated") & F.col("gbif_usageKey").isNotNull())
+        .groupBy("tax_id", "gbif_usageKey", "date_seen").agg(F.min(name).alias("_name"))
+    )
+    last = by_date.groupBy("tax_id", "gbif_usageKey").agg(F.max(F.struct("date_seen", "_name")).alias("_last"))
+    return last.select(
+        "tax_id", "gbif_usageKey", F.col("_last._name.accession").alias("accession"), F.col("_last._name.species").alias("species"),
+        F.col("_last.date_seen").alias("last_seen"),
+    )
+
+
+def changed_taxa(taxa: DataFrame, records: DataFrame) -> DataFrame:
+    """``taxa`` (from :func:`processed_taxa`) whose usable records differ between ``last_seen`` and now, with the counts.
+
+    A record's version at a time is its latest row fetched until then. ``added`` records are usable now only,
+    ``withdrawn`` ones were usable then only, ``updated`` ones are usable at both times in a later version.
+    All versions of the records that ever fitted a taxon are compared in one grouping by record and taxon;
+    records are near-unique, so a taxon with very many of them is spread over all tasks.
+    """
+    records = records.select(*VERSION_COLUMNS)
+    keys = taxa.select(F.col("gbif_usageKey").alias("_key")).distinct()
+    once = records.filter(is_usable()).select("gbifID", F.explode(F.array_distinct(F.array("taxonKey", "speciesKey"))).alias("_key"))
+    ever = once.join(keys, "_key").distinct()
+    seen = taxa.select(F.struct("tax_id", "gbif_usageKey").alias("taxon"), F.col("gbif_usageKey").alias("_key"), "last_seen")
+    fits = is_usable() & ((F.col("taxonKey") == F.col("_key")) | F.coalesce(F.col("speciesKey") == F.col("_key"), F.lit(False)))
+    # Of rows that tie in both times, one that is usable is the greatest.
+    version = F.struct("lastInterpreted", "fetched_at", F.coalesce(fits, F.lit(False)).alias("usable"))
+    both = records.join(ever, "gbifID").join(seen, "_key").groupBy("gbifID", "taxon").agg(
+        F.max(version).alias("now"), F.max(F.when(F.col("fetched_at") <= F.col("last_seen"), version)).alias("then")
+    )
+    now, then = F.col("now.usable"), F.coalesce(F.col("then.usable"), F.lit(False))
+    counts = both.groupBy("taxon").agg(
+        F.count_if(now & ~then).alias("added"), F.count_if(then & ~now).alias("withdrawn"),
+        F.count_if(now & then & (F.col("now.lastInterpreted") > F.col("then.lastInterpreted"))).alias("updated"),
+    ).filter("added + withdrawn + updated > 0")
+    same = taxa["tax_id"].eqNullSafe(counts["taxon.tax_id"]) & (taxa["gbif_usageKey"] == counts["taxon.gbif_usageKey"])
+    return taxa.join(counts, same).drop("taxon")

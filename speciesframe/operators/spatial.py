@@ -1,24 +1,29 @@
 """Spatial annotation: uncertainty buffers, climate zonal means and region intersection.
 
-Both annotations are equi-joins on grid keys followed by exact tests: raster cells are
-keyed by (grid, row, col) and generated from each buffer's bounding box; region edges are
-keyed by 2-D grid cell. Neither layer is broadcast when it grows (the raster never is).
+Both annotations are equi-joins on grid keys: raster cells are keyed by (grid, row, col) and come from
+the runs of cells under each buffer; regions are keyed by 2-D grid cell and then tested exactly. Neither
+layer is broadcast when it grows (the raster never is).
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import geodesic_ring_sql, parity_sql, ring_edges_sql, segments_intersect_sql, strictly_inside_ring_sql
+from ..config import materialize
+from ..functions.geometry import geodesic_ring_sql, parity_sql, ring_edges_sql, segments_intersect_sql
 from ..functions.rounding import half_even
-from ..sources.layers import band_index, inside_polygons_sql, maybe_broadcast, polygon_edges
+from ..sources.layers import CELL_DEG, cell_cover, cell_of, inside_polygons_sql, maybe_broadcast
 
 LAT, LON, UNC = "decimalLatitude", "decimalLongitude", "coordinateUncertaintyInMeters"
 KEY = ("accession", LAT, LON)
 
+# Rows and columns of raster cells in one tile.
+TILE = 64
+
 # Display units of the climate variables: Kelvin tenths to Celsius, precipitation tenths.
 CELSIUS_TENTHS = ("bio1", "bio5", "bio6", "bio8", "bio9", "bio10", "bio11")
 PRECIP_TENTHS = ("bio12", "bio13", "bio14", "bio16", "bio17", "bio18", "bio19")
@@ -57,111 +62,91 @@ def raster_grids(cells: DataFrame, required_crs: str = "EPSG:4326") -> list[dict
     return [m.asDict() for m in meta]
 
 
+def covered_runs(buffers: DataFrame, grids: list[tuple[float, float, float, float]], key: tuple[str, ...] = KEY) -> DataFrame:
+    """``key, grid, row, first, last``: the cells of each grid whose centre lies strictly inside a buffer's ring.
+
+    The ring is filled line by line: on the latitude of a row's centres it is crossed in pairs, and the cells
+    between two crossings are one run.
+    """
+    ys = "transform(ring, p -> p.y)"
+    parts = []
+    for i, (x0, y0, dx, dy) in enumerate(grids):
+        low, high = f"ceil(({y0!r}D - array_max({ys})) / {dy!r}D - 0.5)", f"floor(({y0!r}D - array_min({ys})) / {dy!r}D - 0.5)"
+        rows = buffers.filter(F.expr(f"{low} <= {high}")).select(*key, "ring", F.explode(F.expr(f"sequence({low}, {high})")).alias("row"))
+        rows = rows.select(*key, "row", F.expr(ring_edges_sql("ring")).alias("_edges"), F.expr(f"{y0!r}D - (row + 0.5D) * {dy!r}D").alias("_y"))
+        crossings = "transform(filter(_edges, e -> (e.y1 > _y) != (e.y2 > _y)), e -> e.x1 + (e.x2 - e.x1) * (_y - e.y1) / (e.y2 - e.y1))"
+        lines = rows.select(*key, "row", F.expr(f"array_sort({crossings})").alias("_x")).filter("size(_x) > 0")
+        first = f"cast(floor((_x[2 * i] - {x0!r}D) / {dx!r}D - 0.5) as int) + 1"
+        last = f"cast(ceil((_x[2 * i + 1] - {x0!r}D) / {dx!r}D - 0.5) as int) - 1"
+        runs = f"transform(sequence(0, cast(size(_x) / 2 as int) - 1), i -> struct({first} as first, {last} as last))"
+        parts.append(lines.select(*key, F.lit(i).alias("grid"), F.col("row").cast("int").alias("row"), F.inline(F.expr(runs))).filter("first <= last"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def annotate_climate(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...] = KEY,
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Per buffer and variable, the mean of cells whose centre is strictly inside the ring, in display units.
 
-    Candidate cells come from the ring's bounding box per distinct grid; the ring is dropped
-    before the join to the cell table, and buffers with no valid cell keep null values.
+    The runs of covered cells say which tiles of the raster lie under some buffer; only the cells of those
+    tiles are shuffled to the join. Buffers with no valid cell keep null values.
     """
     meta = raster_grids(cells)
     variables = sorted({m["file_name"].split("_")[1] for m in meta}, key=_variable_order)
     grids = sorted({(m["x0"], m["y0"], m["dx"], m["dy"]) for m in meta})
-    spark = buffers.sparkSession
-    grid_of_file = spark.createDataFrame(
+    grid_of_file = buffers.sparkSession.createDataFrame(
         [(m["file_name"], grids.index((m["x0"], m["y0"], m["dx"], m["dy"]))) for m in meta], "file_name string, grid int"
     )
-    b = buffers.select(*key, "ring").withColumn("_xs", F.expr("transform(ring, p -> p.x)")).withColumn(
-        "_ys", F.expr("transform(ring, p -> p.y)")
-    )
-    b = b.select(*key, "ring", F.array_min("_xs").alias("_minx"), F.array_max("_xs").alias("_maxx"),
-                 F.array_min("_ys").alias("_miny"), F.array_max("_ys").alias("_maxy"))
-    parts = []
-    for gi, (x0, y0, dx, dy) in enumerate(grids):
-        c_lo = f"CAST(ceil((_minx - ({x0!r})) / {dx!r} - 0.5) AS INT)"
-        c_hi = f"CAST(floor((_maxx - ({x0!r})) / {dx!r} - 0.5) AS INT)"
-        r_lo = f"CAST(ceil(({y0!r} - _maxy) / {dy!r} - 0.5) AS INT)"
-        r_hi = f"CAST(floor(({y0!r} - _miny) / {dy!r} - 0.5) AS INT)"
-        cand = (
-            f"CASE WHEN {r_lo} <= {r_hi} AND {c_lo} <= {c_hi} THEN flatten(transform(sequence({r_lo}, {r_hi}), r -> "
-            f"transform(sequence({c_lo}, {c_hi}), c -> named_struct('row', r, 'col', c, "
-            f"'cx', {x0!r} + (c + 0.5) * {dx!r}, 'cy', {y0!r} - (r + 0.5) * {dy!r})))) ELSE array() END"
-        )
-        inside = f"filter({cand}, q -> {strictly_inside_ring_sql('ring', 'q.cx', 'q.cy', 'e')})"
-        parts.append(b.select(*key, F.lit(gi).alias("_grid"), F.explode(F.expr(inside)).alias("_cell"))
-                     .select(*key, "_grid", F.col("_cell.row").alias("_row"), F.col("_cell.col").alias("_col")))
-    covered = parts[0]
-    for p in parts[1:]:
-        covered = covered.unionByName(p)
-    valid = (
-        cells.filter(~((F.col("value") == F.col("nodata")) | F.isnan("value")))
-        .join(F.broadcast(grid_of_file), "file_name")
-        .select(F.col("grid").alias("_grid"), F.col("row").alias("_row"), F.col("col").alias("_col"),
-                F.split("file_name", "_").getItem(1).alias("variable"), "value")
-    )
-    means = (
-        covered.join(valid, ["_grid", "_row", "_col"])
-        .groupBy(*key)
-        .pivot("variable", variables)
-        .agg(F.avg("value"))
+    runs = materialize(covered_runs(buffers, grids, key), "covered_runs")
+    columns = F.explode(F.expr(f"sequence(first div {TILE}, last div {TILE})")).alias("tile_col")
+    tiles = runs.select("grid", F.expr(f"row div {TILE}").alias("tile_row"), columns).distinct()
+    under = (
+        cells.filter(~((F.col("value") == F.col("nodata")) | F.isnan("value"))).join(F.broadcast(grid_of_file), "file_name")
+        .select("grid", "row", "col", F.split("file_name", "_")[1].alias("variable"), "value",
+                F.expr(f"row div {TILE}").alias("tile_row"), F.expr(f"col div {TILE}").alias("tile_col"))
+        .join(maybe_broadcast(tiles), ["grid", "tile_row", "tile_col"], "left_semi")
     )
+    covered = runs.select(*key, "grid", "row", F.explode(F.sequence("first", "last")).alias("col"))
+    means = covered.join(under, ["grid", "row", "col"]).groupBy(*key).pivot("variable", variables).agg(F.avg("value"))
     out = buffers.select(*key, *carry).join(means, list(key), "left")
     return out.select(*key, *carry, *[variable_units(v, F.col(v)).alias(v) for v in variables])
 
 
-def region_edge_cells(regions: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Region edges keyed by every 2-D grid cell their bounding box touches."""
-    e = polygon_edges(regions)
-    xs = F.sequence(F.floor(F.least("x1", "x2") / cell_deg), F.floor(F.greatest("x1", "x2") / cell_deg))
-    ys = F.sequence(F.floor(F.least("y1", "y2") / cell_deg), F.floor(F.greatest("y1", "y2") / cell_deg))
-    cells = e.select("polygon_id", "x1", "y1", "x2", "y2", F.explode(xs).alias("_cx")).select(
-        "*", F.explode(ys).alias("_cy")
-    )
-    return cells.groupBy("_cx", "_cy").agg(F.collect_list(F.struct("polygon_id", "x1", "y1", "x2", "y2")).alias("_edges"))
-
-
-def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...] = KEY, band_deg: float = 0.5,
-                     cell_deg: float = 1.0, carry: tuple[str, ...] = ()) -> DataFrame:
+def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...] = KEY, cell_deg: float = CELL_DEG,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Sorted distinct REALM, BIOME_NAME and ECO_NAME of the region polygons each ring touches.
 
     A polygon meets a ring when the ring's centre is inside it, when an edge of the polygon
     touches an edge of the ring, or when a polygon vertex lies inside the ring (polygon
-    within the ring). Buffers meeting no polygon give no row.
+    within the ring). One cell cover of the regions serves all three tests. Buffers meeting no polygon give no row.
     """
     attrs = regions.select("polygon_id", F.col("REALM").alias("_realm"), F.col("BIOME_NAME").alias("_biome"),
                            F.col("ECO_NAME").alias("_eco"))
-    bands = maybe_broadcast(band_index(regions, band_deg).withColumnRenamed("band", "_band"))
-    edge_cells = maybe_broadcast(region_edge_cells(regions, cell_deg))
-    b = buffers.select(*key, "ring")
-    # centre inside a polygon
-    centre = (
-        b.withColumn("_pband", F.floor(F.col(LAT) / band_deg))
-        .join(bands, F.col("_pband") == F.col("_band"))
-        .select(*key, F.explode(F.expr(inside_polygons_sql("polys", LON, LAT))).alias("polygon_id"))
+    cover = maybe_broadcast(cell_cover(regions, cell_deg).toDF("_row", "_col", "_polys"))
+    row, col = cell_of(F.col(LAT), F.col(LON), cell_deg)
+    centre = buffers.select(*key, row.alias("_row"), col.alias("_col")).join(cover, ["_row", "_col"]).select(
+        *key, F.explode(F.expr(inside_polygons_sql("_polys", LON, LAT, cell_deg))).alias("polygon_id")
     )
     # ring edges against polygon edges in the cells of the ring's bounding box
-    bb = b.withColumn("_xs", F.expr("transform(ring, p -> p.x)")).withColumn("_ys", F.expr("transform(ring, p -> p.y)"))
+    bb = buffers.select(*key, "ring", F.expr("transform(ring, p -> p.x)").alias("_xs"), F.expr("transform(ring, p -> p.y)").alias("_ys"))
     bb = bb.select(*key, "ring", F.array_min("_xs").alias("_minx"), F.array_max("_xs").alias("_maxx"),
                    F.array_min("_ys").alias("_miny"), F.array_max("_ys").alias("_maxy"))
-    cells = bb.select(
-        *key, "ring", "_minx", "_maxx", "_miny", "_maxy",
-        F.explode(F.sequence(F.floor(F.col("_minx") / cell_deg), F.floor(F.col("_maxx") / cell_deg))).alias("_cx"),
-        F.sequence(F.floor(F.col("_miny") / cell_deg), F.floor(F.col("_maxy") / cell_deg)).alias("_cys"),
-    ).select(*key, "ring", "_minx", "_maxx", "_miny", "_maxy", "_cx", F.explode("_cys").alias("_cy"))
+    low, high = cell_of(F.col("_miny"), F.col("_minx"), cell_deg), cell_of(F.col("_maxy"), F.col("_maxx"), cell_deg)
+    cells = bb.select("*", F.explode(F.sequence(low[0], high[0])).alias("_row")).select("*", F.explode(F.sequence(low[1], high[1])).alias("_col"))
     # An edge can meet the ring, or have its first vertex inside it, only if its bounding box
     # overlaps the ring's; that cheap test runs first and skips most edges of the cell.
     near = ("greatest(pe.x1, pe.x2) >= _minx AND least(pe.x1, pe.x2) <= _maxx"
             " AND greatest(pe.y1, pe.y2) >= _miny AND least(pe.y1, pe.y2) <= _maxy")
+    near = f"transform(_polys, p -> struct(p.polygon_id as polygon_id, filter(flatten(transform(p.rings, r -> r.edges)), pe -> {near}) as edges))"
     touch = (
         f"exists(_redges, r -> {segments_intersect_sql('r', 'pe')})"
         f" OR ({parity_sql('_redges', 'pe.x1', 'pe.y1', 'q')})"
     )
     hits = (
-        cells.join(edge_cells, ["_cx", "_cy"])
-        .withColumn("_near", F.expr(f"filter(_edges, pe -> {near})"))
+        cells.join(cover, ["_row", "_col"])
+        .withColumn("_near", F.expr(f"filter({near}, p -> size(p.edges) > 0)"))
         .filter(F.size("_near") > 0)
         .withColumn("_redges", F.expr(ring_edges_sql("ring")))
-        .select(*key, F.explode(F.expr(f"transform(filter(_near, pe -> {touch}), pe -> pe.polygon_id)")).alias("polygon_id"))
+        .select(*key, F.explode(F.expr(f"transform(filter(_near, p -> exists(p.edges, pe -> {touch})), p -> p.polygon_id)")).alias("polygon_id"))
     )
     met = centre.unionByName(hits).distinct().join(maybe_broadcast(attrs), "polygon_id")
     out = met.groupBy(*key).agg(

@@ -170,3 +170,32 @@ def review_queue(log: DataFrame) -> DataFrame:
         .distinct()
         .orderBy(F.col("species").cast("binary"))
     )
+
+
+# A candidate's columns, the field of the list's elements each comes from, and its type.
+CANDIDATE_FIELDS = (
+    ("candidate_usageKey", "usageKey", "bigint"), ("candidate_name", "scientificName", "string"), ("candidate_rank", "rank", "string"),
+    ("candidate_confidence", "confidence", "bigint"), ("candidate_matchType", "matchType", "string"),
+)
+
+
+def review_candidates(routed: DataFrame) -> DataFrame:
+    """One row per to_check taxon row and candidate of its ``gbif_alternatives``, best first by ``position``.
+
+    Candidates are ordered by falling confidence, then usage key, then name, missing values last. Each list
+    is sorted inside its own row, so nothing is shuffled. A taxon whose list is null, empty or no JSON list
+    gives one row without a candidate.
+    """
+
+    def candidate(v):
+        value = {name: F.try_variant_get(v, f"$.{field}", kind) for name, field, kind in CANDIDATE_FIELDS}
+        keys = [-value["candidate_confidence"], value["candidate_usageKey"], value["candidate_name"]]
+        ranked = [c.alias(f"k{i}{part}") for i, k in enumerate(keys) for part, c in (("null", k.isNull()), ("value", k))]
+        return F.struct(*ranked, *[c.alias(name) for name, c in value.items()])
+
+    listed = F.expr("try_cast(try_parse_json(gbif_alternatives) as array<variant>)")
+    rows = routed.filter(F.col("status") == "to_check").withColumn("_list", F.array_sort(F.transform(listed, candidate)))
+    return rows.select("*", F.posexplode_outer("_list").alias("_at", "_c")).select(
+        "tax_id", "accession", "species", "scientificName", "ena_error", "gbif_matchType", "gbif_acceptedUsageKey",
+        (F.col("_at") + 1).cast("bigint").alias("position"), *[F.col(f"_c.{name}").alias(name) for name, _, _ in CANDIDATE_FIELDS],
+    )

@@ -10,7 +10,7 @@ from ..operators import audit as au
 from ..operators import backfill as bf
 from ..operators import taxonomy as tx
 from ..sources import legacy as lg
-from ..sources.io import GateLog, append_table, write_jsonl
+from ..sources.io import GateLog, append_table, list_files, read_appended, read_jsonl, table_exists, write_jsonl, write_named_files
 from ..tables import Tables
 from .cleaning import CLEANED_TABLE
 from .stages import DEFAULT_RUN_TS
@@ -70,28 +70,53 @@ def _runs(legacy: DataFrame) -> DataFrame:
     return lg.with_run(legacy).select("run").distinct()
 
 
-def write_audit(runs: DataFrame, sets: DataFrame, validated: DataFrame, to_check: DataFrame, out: str) -> DataFrame:
+def _write_lists(rows: DataFrame, runs: DataFrame, kind: str, kinds: tuple[str, ...], path: str) -> None:
+    """One JSON-lines file ``<run>_<kind>.jsonl`` for every run and kind, empty where there are no rows."""
+    name = F.concat(F.regexp_replace("run", "[^A-Za-z0-9]+", "-"), F.lit("_"), F.col(kind), F.lit(".jsonl")).alias("file_name")
+    every = runs.select("run", F.explode(F.array(*map(F.lit, kinds))).alias(kind)).select(name)
+    write_named_files(rows.select("*", name), path, "json", expected=every, ignoreNullFields="false")
+
+
+def write_audit(runs: DataFrame, gaps: DataFrame, validated: DataFrame, to_check: DataFrame, out: str) -> DataFrame:
     """Write the rerun lists, triage lists and summary of the given runs; return the summary rows."""
-    gaps = config.materialize(au.gaps_between(sets), "gaps")
-    triage = au.triage_to_check(to_check)
-    lists = au.rerun_worklists(validated, gaps)
-    lists.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "list").json(f"{out}/rerun_lists")
-    triage.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run", "kind").json(f"{out}/to_check_triage")
+    triage = config.materialize(au.triage_to_check(to_check), "triage")
+    _write_lists(au.rerun_worklists(validated, gaps), runs, "list", tuple(name for name, _ in au.LISTS), f"{out}/rerun_lists")
+    _write_lists(triage, runs, "kind", au.TRIAGE_KINDS, f"{out}/to_check_triage")
     rows = config.materialize(au.audit_summary(runs, gaps, triage), "audit_summary")
-    rows.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("run").json(f"{out}/audit_summary")
+    _write_lists(rows.withColumn("part", F.lit("summary")), runs, "part", ("summary",), f"{out}/audit_summary")
     return rows
 
 
+def audit_finished_run(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Audit a finished run from the files in its folder alone: the stage gaps per species key, and the summary row.
+
+    The lists and the summary are written to ``audit`` in the same folder.
+    """
+    def taxa(name: str) -> DataFrame:
+        if not table_exists(spark, f"{folder}/{name}"):
+            return spark.createDataFrame([], au.TAXON_SCHEMA)
+        return read_jsonl(spark, f"{folder}/{name}", au.TAXON_SCHEMA)
+
+    validated, to_check = taxa("taxonomy/taxonomy_validated"), taxa("taxonomy/taxonomy_tocheck")
+    stages = [list_files(spark, f"{folder}/occurrences/{stage}", "occ_*.jsonl") for stage in ("raw", "cleaned")]
+    sets = au.run_sets(run, validated, taxa("occurrences/raw/dead_records"), stages[0].union(stages[1]), taxa("spatial/spatial_annotations_summary"))
+    gaps = config.materialize(au.gaps_between(sets), "gaps")
+    this = F.lit(run).alias("run")
+    summary = write_audit(spark.range(1).select(this), gaps, validated.select("*", this), to_check.select("*", this), f"{folder}/audit")
+    return gaps, summary
+
+
 def audit_job(spark: SparkSession, tables_dir: str, window_start: str | None = None, run_ts: str | None = None,
               output_dir: str | None = None) -> DataFrame:
     """Audit one run folder (or every run when none is named): rerun lists, triage lists and the summary.
 
-    Side outputs are partitioned by run, one folder per list and per triage kind.
+    Each run has one file per rerun list, per triage kind and for its summary, also where it is empty.
     """
     out = output_dir or config.run_folder(spark, "audit_job")
     legacy = _legacy(spark, tables_dir, window_start, run_ts)
     validated, to_check = au.taxon_lines(legacy, lg.VALIDATED), au.taxon_lines(legacy, lg.TOCHECK)
-    return write_audit(_runs(legacy), au.stage_sets(legacy), validated, to_check, out)
+    runs = config.materialize(_runs(legacy), "runs")
+    return write_audit(runs, config.materialize(au.stage_gaps(legacy), "gaps"), validated, to_check, out)
 
 
 def taxonomy_rerun_job(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS,
@@ -120,8 +145,8 @@ def occurrence_reingest_job(spark: SparkSession, tables_dir: str, output_dir: st
     """Re-load every old cleaned line of every run into the cleaned occurrence table."""
     out = output_dir or config.run_folder(spark, "occurrence_reingest_job")
     rows = bf.reingest_rows(_legacy(spark, tables_dir))
-    append_table(rows, f"{out}/tables/cleaned_occurrences", CLEANED_TABLE, "cleaned_occurrences")
-    return spark.read.parquet(f"{out}/tables/cleaned_occurrences")
+    append_table(rows, f"{out}/tables/cleaned_occurrences", CLEANED_TABLE, "cleaned_occurrences", run="reingest")
+    return read_appended(spark, f"{out}/tables/cleaned_occurrences")
 
 
 def cleaning_summary_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,8 +168,8 @@ def summary_reload_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Reload old per-accession climate summaries into a table of flat statistics rows."""
     out = output_dir or config.run_folder(spark, "summary_reload_job")
     append_table(read_legacy_summaries(spark, tables_dir), f"{out}/tables/climate_summaries", SUMMARY_TABLE,
-                 "climate_summaries")
-    return spark.read.parquet(f"{out}/tables/climate_summaries")
+                 "climate_summaries", run="reload")
+    return read_appended(spark, f"{out}/tables/climate_summaries")
 
 
 # Reference SQL (DuckDB, input tables as views).

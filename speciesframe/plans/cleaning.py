@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.names import species_key
+from ..functions.names import file_key, species_key
 from ..operators import cleaning as cl
-from ..sources.io import append_table, write_jsonl, write_per_species
+from ..sources.io import append_table, list_files, write_jsonl, write_per_species
 from ..tables import Tables
-from .stages import CleaningParams, Stages
+from .stages import DEFAULT_RUN_TS, CleaningParams, Stages
 
 SNAPSHOT_POINT = ("gbifID", "taxonKey", cl.LAT, cl.LON)
 
@@ -73,21 +73,27 @@ def cleaning_rows(spark: SparkSession, tables_dir: str, min_uncertainty: float =
     return _stages(spark, tables_dir, min_uncertainty, max_uncertainty, max_centroid_dist).cleaned()
 
 
-def run_cleaning(spark: SparkSession, cleaned: DataFrame, out: str) -> DataFrame:
-    """Write cleaned rows per species, one consolidated JSON-lines output and the table append."""
+def run_cleaning(spark: SparkSession, cleaned: DataFrame, out: str, run_ts: str = DEFAULT_RUN_TS,
+                 raw: DataFrame | None = None) -> DataFrame:
+    """Write cleaned rows per species, one consolidated JSON-lines output and the table append.
+
+    With the ``raw`` rows given, an older cleaned file of a species that keeps no row becomes an empty one.
+    """
     cleaned.write.mode("overwrite").parquet(f"{out}/cleaned_rows")
     rows = spark.read.parquet(f"{out}/cleaned_rows")
-    write_per_species(rows, f"{out}/occurrences/cleaned")
+    # A species that was cleaned before and keeps no row now must not keep its old file.
+    old = list_files(spark, f"{out}/occurrences/cleaned", "occ_*.jsonl").select(file_key(F.col("path")).alias("species_key"))
+    write_per_species(rows, f"{out}/occurrences/cleaned", expected=None if raw is None else old.join(raw, "species_key", "left_semi"))
     write_jsonl(rows.drop("species_key"), f"{out}/occurrences/cleaned_all")
-    append_table(rows, f"{out}/tables/cleaned_occurrences", CLEANED_TABLE, "cleaned_occurrences")
+    append_table(rows, f"{out}/tables/cleaned_occurrences", CLEANED_TABLE, "cleaned_occurrences", run=run_ts)
     return rows
 
 
 def cleaning_job(spark: SparkSession, tables_dir: str, min_uncertainty: float = 1000, max_uncertainty: float = 5000,
-                 max_centroid_dist: float = 5000, output_dir: str | None = None) -> DataFrame:
+                 max_centroid_dist: float = 5000, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Clean each species' raw rows: coordinates, uncertainty, land, centroids, one row per location."""
     out = output_dir or config.run_folder(spark, "cleaning_job")
-    return run_cleaning(spark, cleaning_rows(spark, tables_dir, min_uncertainty, max_uncertainty, max_centroid_dist), out)
+    return run_cleaning(spark, cleaning_rows(spark, tables_dir, min_uncertainty, max_uncertainty, max_centroid_dist), out, run_ts)
 
 
 def cleaning_stage_counts(spark: SparkSession, tables_dir: str, min_uncertainty: float = 1000,

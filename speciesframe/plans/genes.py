@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ..operators import provenance as pv
 from ..sources.gtf_lines import parse_lines, skipped_lines
 from ..sources.io import append_table, list_files, write_jsonl, write_named_files
 from ..tables import Tables
-from .stages import Stages
+from .stages import DEFAULT_RUN_TS, Stages
 
 GENE_TABLE = [("accession", "string", True), ("record_type", "string", False), *[(k, "string", False) for k in GTF_KEYS]]
 PROVENANCE_TABLE = [("tax_id", "string", True), ("accession", "string", True), ("portal_url", "string", False),
@@ -41,7 +43,9 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
     """Stage newly downloaded annotation files and write the manifest and every staging status.
 
     Each file is written gzip-compressed at its ``gtf_path`` under ``output_dir``. Files that are
-    already there are skipped, so a second run into the same folder stages and returns nothing.
+    already there are skipped, so a second run into the same folder stages and returns nothing. Every
+    run has a manifest of its own, written before its files: files of a stopped run are in its manifest,
+    and those it did not reach are staged and listed by the next run.
     """
     out = output_dir or config.run_folder(spark, "gtf_ingest_job")
     t = Tables(spark, tables_dir)
@@ -54,9 +58,10 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
     lines = t.gtf_lines.join(files, "gtf_url").select(
         base_name(F.col("gtf_path")).alias("file_name"), "line_no", F.col("line").cast("string").alias("value")
     )
+    run = uuid.uuid4().hex[:12]
+    write_jsonl(manifest, f"{out}/gtf_manifest/{run}")
+    write_jsonl(status, f"{out}/staging_status/{run}")
     write_named_files(lines, f"{out}/{staging_path}", "text", order=("line_no",), compression="gzip")
-    write_jsonl(manifest, f"{out}/gtf_manifest")
-    write_jsonl(status, f"{out}/staging_status")
     return manifest
 
 
@@ -75,7 +80,7 @@ def gene_biotype_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gn.gene_biotype_counts(parse_gtf(spark, tables_dir))
 
 
-def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Load the manifest's files into the gene annotation table and report each file's status."""
     out = output_dir or config.run_folder(spark, "gtf_load_job")
     t = Tables(spark, tables_dir)
@@ -86,7 +91,7 @@ def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None =
     genes.write.mode("overwrite").parquet(f"{out}/gene_rows")
     rows = spark.read.parquet(f"{out}/gene_rows")
     append_table(rows, f"{out}/tables/gene_annotations", GENE_TABLE, "gene_annotations",
-                 cluster_by=("accession", "record_type", "gene_biotype"))
+                 cluster_by=("accession", "record_type", "gene_biotype"), run=run_ts)
     write_jsonl(gn.gtf_file_status(manifest, t.gtf_lines), f"{out}/gtf_file_status")
     return rows
 
@@ -97,7 +102,8 @@ def gtf_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv.PORTAL_PREFIX,
-                   gbif_prefix: str = pv.GBIF_PREFIX, output_dir: str | None = None) -> DataFrame:
+                   gbif_prefix: str = pv.GBIF_PREFIX, output_dir: str | None = None,
+                   run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Provenance links of each validated taxon; written as JSON lines and appended to the provenance table."""
     out = output_dir or config.run_folder(spark, "provenance_job")
     s = Stages(spark, tables_dir)
@@ -105,7 +111,7 @@ def provenance_job(spark: SparkSession, tables_dir: str, portal_prefix: str = pv
     links.write.mode("overwrite").parquet(f"{out}/provenance_rows")
     rows = spark.read.parquet(f"{out}/provenance_rows")
     write_jsonl(rows, f"{out}/provenance")
-    append_table(rows, f"{out}/tables/provenance", PROVENANCE_TABLE, "provenance")
+    append_table(rows, f"{out}/tables/provenance", PROVENANCE_TABLE, "provenance", run=run_ts)
     return rows
 
 

@@ -66,6 +66,16 @@ def occurrences_job(spark: SparkSession, tables_dir: str, limit: int = 150, outp
     return run_download(spark, s, s.validated(), out)
 
 
+def occurrence_refresh_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Processed taxa whose usable records have changed since, with what changed; written as JSON lines for a new download."""
+    out = output_dir or config.run_folder(spark, "occurrence_refresh_job")
+    t = Tables(spark, tables_dir)
+    taxa = config.materialize(occ.processed_taxa(t.gate_history), "processed_taxa")
+    rows = config.materialize(occ.changed_taxa(taxa, t.occurrence_records), "changed_taxa")
+    write_jsonl(rows, f"{out}/taxonomy/taxonomy_validated")
+    return rows
+
+
 # Reference SQL (DuckDB, input tables as views).
 CAP_PER_SPECIES_SQL = """
 WITH cur AS (

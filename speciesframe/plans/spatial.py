@@ -12,7 +12,7 @@ from ..operators import summaries as sm
 from ..sources.io import append_table, write_jsonl
 from ..sources.layers import climate_layer_cells as layer_cells
 from ..tables import Tables
-from .stages import SpatialStages
+from .stages import DEFAULT_RUN_TS, SpatialStages
 
 BUFFER_COLUMNS = ("gbifID", "accession", "decimalLatitude", "decimalLongitude", "radius_m", "ring")
 
@@ -70,33 +70,33 @@ def summary_rows(annotated: DataFrame) -> DataFrame:
     )
 
 
-def write_summary(spark: SparkSession, annotated: DataFrame, out: str) -> DataFrame:
+def write_summary(spark: SparkSession, annotated: DataFrame, out: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Write the summary of annotated rows as JSON lines and append it to the spatial summary table."""
     summary_rows(annotated).write.mode("overwrite").parquet(f"{out}/summary_rows")
     summary = spark.read.parquet(f"{out}/summary_rows")
     write_jsonl(summary, f"{out}/spatial/spatial_annotations_summary")
-    append_table(summary, f"{out}/tables/spatial_summary", SUMMARY_TABLE, "spatial_summary")
+    append_table(summary, f"{out}/tables/spatial_summary", SUMMARY_TABLE, "spatial_summary", run=run_ts)
     return summary
 
 
-def run_spatial(spark: SparkSession, annotated: DataFrame, out: str) -> DataFrame:
+def run_spatial(spark: SparkSession, annotated: DataFrame, out: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     annotated.write.mode("overwrite").parquet(f"{out}/annotated_rows")
     rows = spark.read.parquet(f"{out}/annotated_rows")
     write_jsonl(rows, f"{out}/spatial/spatial_annotations")
-    write_summary(spark, rows, out)
+    write_summary(spark, rows, out, run_ts)
     return rows
 
 
-def merge_summaries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_summaries(spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """One row per accession: its climate statistics by variable and its region lists with counts."""
     out = output_dir or config.run_folder(spark, "merge_summaries")
-    return write_summary(spark, config.materialize(SpatialStages(spark, tables_dir).annotated(), "annotated"), out)
+    return write_summary(spark, config.materialize(SpatialStages(spark, tables_dir).annotated(), "annotated"), out, run_ts)
 
 
-def spatial_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def spatial_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Annotate cleaned occurrences with climate and regions, write them and their per-accession summary."""
     out = output_dir or config.run_folder(spark, "spatial_job")
-    return run_spatial(spark, SpatialStages(spark, tables_dir).annotated(), out)
+    return run_spatial(spark, SpatialStages(spark, tables_dir).annotated(), out, run_ts)
 
 
 def climate_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,13 +129,13 @@ def climate_layer_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_cells(Tables(spark, tables_dir).climate_cells)
 
 
-def range_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def range_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Equal-area convex hull size per species of the cleaned occurrences; appended to the range table."""
     out = output_dir or config.run_folder(spark, "range_job")
     est = rg.range_estimates(SpatialStages(spark, tables_dir).cleaned())
     est.write.mode("overwrite").parquet(f"{out}/range_rows")
     rows = spark.read.parquet(f"{out}/range_rows")
-    append_table(rows, f"{out}/tables/range_estimates", RANGE_TABLE, "range_estimates")
+    append_table(rows, f"{out}/tables/range_estimates", RANGE_TABLE, "range_estimates", run=run_ts)
     return rows
 
 

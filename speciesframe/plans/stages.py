@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import materialize
 from ..operators.cleaning import Cleaner
 from ..operators.occurrences import select_occurrences, with_species_key
+from ..operators.spatial import KEY, annotate_climate, annotate_regions, merge_annotations, uncertainty_buffers
 from ..operators.taxonomy import gate_new, validate_taxa
 from ..sources.catalog import limit_catalog, scan_catalog
 from ..tables import Tables
@@ -79,28 +80,20 @@ class SpatialStages(Stages):
     CARRY = ("species", "tax_id", "occurrenceID", "gbifID")
 
     def buffers(self, cleaned: DataFrame | None = None) -> DataFrame:
-        from ..operators.spatial import uncertainty_buffers
-
         return uncertainty_buffers(self.cleaned() if cleaned is None else cleaned)
 
-    def climate(self, buffers: DataFrame) -> DataFrame:
-        from ..operators.spatial import annotate_climate
-
-        return annotate_climate(buffers, self.t.climate_cells)
+    def climate(self, buffers: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
+        return annotate_climate(buffers, self.t.climate_cells, key)
 
-    def regions(self, buffers: DataFrame) -> DataFrame:
-        from ..operators.spatial import annotate_regions
+    def regions(self, buffers: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
+        return annotate_regions(buffers, self.t.ecoregions, key)
 
-        return annotate_regions(buffers, self.t.ecoregions)
-
-    def annotated(self, cleaned: DataFrame | None = None) -> DataFrame:
-        """Climate and region annotations of the cleaned rows.
+    def annotated(self, cleaned: DataFrame | None = None, key: tuple[str, ...] = KEY) -> DataFrame:
+        """Climate and region annotations of the cleaned rows, one for each ``key``.
 
         The cleaned rows and their buffers feed several branches (climate, centre test, edge
         test, attributes), so both are written once to the shared folder instead of being recomputed per branch.
         """
-        from ..operators.spatial import merge_annotations
-
         rows = materialize(self.cleaned() if cleaned is None else cleaned, "cleaned_rows")
         b = materialize(self.buffers(rows), "buffer_rows")
-        return merge_annotations(self.climate(b), self.regions(b), rows)
+        return merge_annotations(self.climate(b, key), self.regions(b, key), rows, key)

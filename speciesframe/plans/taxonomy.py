@@ -96,6 +96,11 @@ def review_queue(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return rows
 
 
+def review_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backbone's candidate names of every taxon that needs review, best first, for a reviewer to choose from."""
+    return tx.review_candidates(Stages(spark, tables_dir).routed())
+
+
 def gate_log_append(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The log rows a full taxonomy run appends, stamped ``run_ts``."""
     return tx.gate_rows(Stages(spark, tables_dir, max_pages=0).routed(), run_ts)
@@ -105,7 +110,8 @@ def run_taxonomy(spark: SparkSession, routed: DataFrame, out: str, log: GateLog,
     """Write a run's routed rows, its JSON-lines outputs and the taxonomy table, then append to the log.
 
     The routed rows are materialised first: the log is an input of the gate, so a lazy
-    result read after the append would gate itself away.
+    result read after the append would gate itself away. The table append is named by the run and
+    the log's length: a run that stopped before its log append replaces its own rows.
     """
     routed.write.mode("overwrite").parquet(f"{out}/routed")
     result = spark.read.parquet(f"{out}/routed")
@@ -113,7 +119,8 @@ def run_taxonomy(spark: SparkSession, routed: DataFrame, out: str, log: GateLog,
                                                                    "gbif_acceptedUsageKey", "gbif_alternatives"),
                 f"{out}/taxonomy/taxonomy_validated")
     write_jsonl(result.filter(F.col("status") == "to_check"), f"{out}/taxonomy/taxonomy_tocheck")
-    append_table(result.filter(F.col("status") == "validated"), f"{out}/tables/taxonomy", TAXONOMY_TABLE, "taxonomy")
+    append_table(result.filter(F.col("status") == "validated"), f"{out}/tables/taxonomy", TAXONOMY_TABLE, "taxonomy",
+                 run=f"{run_ts} {log.read().count()}")
     log.append(tx.gate_rows(result, run_ts))
     return result
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import occurrence_file_name
+
+
+# Partition column of appended tables: which append a row came with.
+APPENDED_BY = "appended_by"
+
 
 def write_jsonl(df: DataFrame, path: str, single_file: bool = False, skip_if_empty: bool = False) -> str | None:
     """Write JSON lines with nulls written out; one file on request, otherwise one per task."""
@@ -27,11 +36,21 @@ def read_jsonl(spark: SparkSession, path: str, schema: str, strict: bool = True)
     return spark.read.schema(schema).option("mode", mode).json(path)
 
 
-def write_named_files(rows: DataFrame, path: str, fmt: str, order: tuple[str, ...] = (), **options: str) -> None:
+def _all_at_once(action: Callable, items: Iterable, threads: int = 32) -> None:
+    """Run ``action`` for every item; file services answer many small requests at the same time."""
+    with ThreadPoolExecutor(threads) as pool:
+        for _ in pool.map(action, items):
+            pass
+
+
+def write_named_files(rows: DataFrame, path: str, fmt: str, order: tuple[str, ...] = (), expected: DataFrame | None = None,
+                      **options: str) -> None:
     """Write the rows of each ``file_name`` into the file of that name, replacing an older one.
 
+    Names in ``expected`` (a frame with the column ``file_name``) that have no rows get an empty file.
+
     Rows are shuffled by file, so each file is written by one task, sorted by the ``order`` columns,
-    which are then dropped. The files are written aside and then renamed one by one, so a reader
+    which are then dropped. The files are written aside and then renamed, many at a time, so a reader
     never sees half a file.
     """
     spark = rows.sparkSession
@@ -42,15 +61,21 @@ def write_named_files(rows: DataFrame, path: str, fmt: str, order: tuple[str, ..
     aside = hadoop.Path(target, f"_writing-{uuid.uuid4().hex[:12]}")
     (
         rows.repartition("file_name").sortWithinPartitions("file_name", *order).drop(*order)
-        .write.options(**options).partitionBy("file_name").format(fmt).save(aside.toString())
+        .write.options(**options, maxRecordsPerFile=0).partitionBy("file_name").format(fmt).save(aside.toString())
     )
     files = hadoop.FileContext.getFileContext(target.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    for part in fs.globStatus(hadoop.Path(aside, "file_name=*/part-*")) or []:
+
+    def publish(part) -> None:
         file_name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
         files.rename(part.getPath(), hadoop.Path(target, file_name), overwrite)
+
+    _all_at_once(publish, fs.globStatus(hadoop.Path(aside, "file_name=*/part-*")) or [])
     fs.delete(aside, True)
+    if expected is not None:
+        empty = expected.select("file_name").distinct().join(rows.select("file_name").distinct(), "file_name", "left_anti")
+        _all_at_once(lambda row: fs.create(hadoop.Path(target, row.file_name), True).close(), empty.toLocalIterator())
 
 
 def write_per_species(df: DataFrame, path: str, key: str = "species_key", expected: DataFrame | None = None) -> str:
@@ -59,16 +84,9 @@ def write_per_species(df: DataFrame, path: str, key: str = "species_key", expect
     The download limit bounds the rows of a species. Keys in ``expected`` (a frame with the key column)
     that have no rows get an empty file.
     """
-    name = F.concat(F.lit("occ_"), F.coalesce(F.col(key), F.lit("")), F.lit(".jsonl"))
-    write_named_files(df.withColumn("file_name", name), path, "json", ignoreNullFields="false")
-    if expected is not None:
-        spark = df.sparkSession
-        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-        target = hadoop.Path(path)
-        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        empty = expected.select(key).distinct().join(df.select(key).distinct(), key, "left_anti").select(name.alias("file_name"))
-        for row in empty.toLocalIterator():
-            fs.create(hadoop.Path(target, row.file_name), True).close()
+    name = occurrence_file_name(F.coalesce(F.col(key), F.lit(""))).alias("file_name")
+    names = None if expected is None else expected.select(name)
+    write_named_files(df.select("*", name), path, "json", expected=names, ignoreNullFields="false")
     return path
 
 
@@ -84,15 +102,26 @@ def conform(df: DataFrame, schema: list[tuple[str, str, bool]], table: str) -> D
 
 
 def append_table(df: DataFrame, path: str, schema: list[tuple[str, str, bool]] | None = None, table: str = "table",
-                 cluster_by: tuple[str, ...] = (), fmt: str = "parquet") -> str:
-    """Append rows to a table folder, creating it if needed; optionally sorted within files on ``cluster_by``."""
+                 cluster_by: tuple[str, ...] = (), fmt: str = "parquet", run: str | None = None) -> str:
+    """Append rows to a table folder, creating it if needed; optionally sorted within files on ``cluster_by``.
+
+    Each append has a folder of its own under the table. Where ``run`` names it, the same run's rows are
+    replaced, so a run that stopped after its append and starts again adds each row once; without a name
+    every append adds to the table. :func:`read_appended` reads the table.
+    """
     out = conform(df, schema, table) if schema else df
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    out.write.mode("append").format(fmt).save(path)
+    name = re.sub(r"[^A-Za-z0-9]+", "-", run) if run else uuid.uuid4().hex
+    out.write.mode("overwrite").format(fmt).save(f"{path}/{APPENDED_BY}={name}")
     return path
 
 
+def read_appended(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """All rows of a table that :func:`append_table` filled."""
+    return spark.read.format(fmt).load(path).drop(APPENDED_BY)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,10 +130,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """``path`` of every file of a folder whose name fits; none if there is no such folder. No content is read."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "path string")
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path")
+    """``path`` of every file of a folder whose name fits, empty ones included; none if there is no such folder.
+
+    Only names are read: a scan of the files would leave out the empty ones.
+    """
+    files = []
+    if table_exists(spark, path):
+        files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).inputFiles()
+    return spark.createDataFrame([(f,) for f in files], "path string")
 
 
 class GateLog:

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import EARTH_RADIUS_M, ring_edges_sql
+from ..functions.geometry import EARTH_RADIUS_M, left_of_sql, ring_edges_sql, touches_any_sql
+
+# Side of the grid cells that polygons are indexed by.
+CELL_DEG = 0.5
 
 # Largest index broadcast to every task, in rows and in estimated bytes; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -41,30 +44,74 @@ def polygon_edges(layer: DataFrame, attrs: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def band_index(layer: DataFrame, band_deg: float = 0.5) -> DataFrame:
-    """Point-in-polygon index: one row per latitude band with, per polygon, the ring edges crossing it.
+def cell_cover(layer: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
+    """Point-in-polygon index: ``cell_row, cell_col, polys`` for every grid cell that a polygon meets.
 
-    ``band`` = floor(y / band_deg). An edge is copied to every band its y-range touches, so
-    any horizontal ray at a latitude inside the band meets only edges listed for that band.
+    Per polygon and ring a cell holds ``corner``, whether its lower left corner is inside the ring, and the
+    ``edges`` that pass the cell: none for a cell in the interior. So a point tests the edges of its own cell
+    only (:func:`inside_polygons_sql`), however long the coastline is. A ``cell_deg`` that is a power of two
+    keeps cell borders exact.
     """
+    size = F.lit(float(cell_deg))
     e = polygon_edges(layer)
-    lo = F.floor(F.least("y1", "y2") / band_deg)
-    hi = F.floor(F.greatest("y1", "y2") / band_deg)
-    per_band = e.select("polygon_id", "ring_idx", "x1", "y1", "x2", "y2", F.explode(F.sequence(lo, hi)).alias("band"))
-    rings = per_band.groupBy("band", "polygon_id", "ring_idx").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")
+    low, high = F.least("y1", "y2"), F.greatest("y1", "y2")
+    e = e.select("*", F.explode(F.sequence(F.floor(low / size), F.floor(high / size))).alias("cell_row"))
+    line = F.col("cell_row") * size
+
+    def x_at(y: Column) -> Column:
+        return F.col("x1") + (F.col("x2") - F.col("x1")) * F.try_divide(y - F.col("y1"), F.col("y2") - F.col("y1"))
+
+    # The stretch of an edge within a row of cells, a little wider than it is.
+    ends = [F.coalesce(x_at(F.greatest(low, line)), "x1"), F.coalesce(x_at(F.least(high, line + size)), "x2")]
+    columns = F.sequence(F.floor((F.least(*ends) - 1e-9) / size), F.floor((F.greatest(*ends) + 1e-9) / size))
+    border = e.select("polygon_id", "ring_idx", "cell_row", F.explode(columns).alias("cell_col"),
+                      F.struct("x1", "y1", "x2", "y2").alias("edge"), F.lit(False).alias("corner"))
+
+    # Where the ring crosses the lower line of a row: the last corner to the west of each crossing. A corner is
+    # inside the ring between an odd crossing and the next one.
+    guess = F.floor(x_at(line) / size)
+    corners = F.filter(F.array(guess - 1, guess, guess + 1), lambda c: _is_west(c * size, line))
+    crossings = e.filter((F.col("y1") > line) != (F.col("y2") > line)).select(
+        "polygon_id", "ring_idx", "cell_row", F.coalesce(F.array_max(corners), guess - 2).alias("last")
+    )
+    runs = crossings.groupBy("polygon_id", "ring_idx", "cell_row").agg(F.array_sort(F.collect_list("last")).alias("ends"))
+    pairs = F.expr("filter(transform(sequence(0, cast(size(ends) / 2 as int) - 1), i -> struct(ends[2 * i] + 1 as low, ends[2 * i + 1] as high)), r -> r.low <= r.high)")
+    inner = runs.select("polygon_id", "ring_idx", "cell_row", F.explode(pairs).alias("run")).select(
+        "polygon_id", "ring_idx", "cell_row", F.explode(F.sequence("run.low", "run.high")).alias("cell_col"),
+        F.lit(None).cast(border.schema["edge"].dataType).alias("edge"), F.lit(True).alias("corner"),
     )
-    polys = rings.groupBy("band", "polygon_id").agg(F.collect_list(F.struct("ring_idx", "edges")).alias("rings"))
-    return polys.groupBy("band").agg(F.collect_list(F.struct("polygon_id", "rings")).alias("polys"))
+    rings = border.unionByName(inner).groupBy("cell_row", "cell_col", "polygon_id", "ring_idx").agg(
+        F.bool_or("corner").alias("corner"), F.collect_list("edge").alias("edges")
+    )
+    polys = rings.groupBy("cell_row", "cell_col", "polygon_id").agg(F.collect_list(F.struct("ring_idx", "corner", "edges")).alias("rings"))
+    return polys.groupBy("cell_row", "cell_col").agg(F.collect_list(F.struct("polygon_id", "rings")).alias("polys"))
+
 
+def _is_west(px: Column, py: Column) -> Column:
+    """Whether the point lies west of the edge ``x1, y1, x2, y2`` that crosses its latitude."""
+    cross = (F.col("x2") - F.col("x1")) * (py - F.col("y1")) - (F.col("y2") - F.col("y1")) * (px - F.col("x1"))
+    level = F.when(F.col("x2") != F.col("x1"), F.col("x2") > F.col("x1")).otherwise(F.col("y2") < F.col("y1"))
+    return F.when(cross != 0, cross > 0).otherwise(level) == (F.col("y2") > F.col("y1"))
 
-def inside_polygons_sql(polys: str, px: str, py: str) -> str:
-    """SQL: array of polygon_id of ``polys`` (from :func:`band_index`) that strictly contain the point."""
-    from ..functions.geometry import parity_sql, touches_any_sql
 
-    outer = f"exists(p.rings, r -> r.ring_idx = 0 AND {parity_sql('r.edges', px, py, 'e0')})"
-    holes = f"exists(p.rings, r -> r.ring_idx > 0 AND {parity_sql('r.edges', px, py, 'e1')})"
-    touch = f"exists(p.rings, r -> {touches_any_sql('r.edges', px, py, 'e2')})"
+def cell_of(lat: Column, lon: Column, cell_deg: float = CELL_DEG) -> tuple[Column, Column]:
+    """The row and column of a point's cell."""
+    return F.floor(lat / cell_deg), F.floor(lon / cell_deg)
+
+
+def inside_polygons_sql(polys: str, px: str, py: str, cell_deg: float = CELL_DEG) -> str:
+    """SQL: array of polygon_id of ``polys`` (of the point's cell in :func:`cell_cover`) that strictly contain the point.
+
+    From the cell's corner a path leads north to the point's latitude and east to the point; each edge on
+    it changes sides. Points on an edge are outside.
+    """
+    x0, y0 = (f"(floor({v} / {cell_deg!r}D) * {cell_deg!r}D)" for v in (px, py))
+    north = f"((e.x1 > {x0}) != (e.x2 > {x0}) AND {left_of_sql('e', x0, y0)} != {left_of_sql('e', x0, py)})"
+    east = f"((e.y1 > {py}) != (e.y2 > {py}) AND {left_of_sql('e', x0, py)} != {left_of_sql('e', px, py)})"
+    inside = f"aggregate(r.edges, r.corner, (acc, e) -> acc != ({north} != {east}))"
+    outer = f"exists(p.rings, r -> r.ring_idx = 0 AND {inside})"
+    holes = f"exists(p.rings, r -> r.ring_idx > 0 AND {inside})"
+    touch = f"exists(p.rings, r -> {touches_any_sql('r.edges', px, py, 't')})"
     return f"transform(filter(coalesce({polys}, array()), p -> {outer} AND NOT {holes} AND NOT {touch}), p -> p.polygon_id)"
 
 

@@ -178,3 +178,36 @@ def test_geojson_polygon_layer_feeds_the_land_test(spark, scratch):
     pts = spark.createDataFrame([(1, "a", 1.0, 1.0, 1000.0), (2, "a", 5.0, 5.0, 1000.0), (3, "a", 1.0, 31.0, 1000.0),
                                  (4, "a", 0.5, 21.5, 1000.0), (5, "a", 1.0, 25.0, 1000.0)], PTS_SCHEMA)
     assert sorted(r.gbifID for r in keep_on_land(pts, layer).collect()) == [1, 3, 4]
+
+
+def test_cell_cover_on_cell_borders_and_vertices(spark):
+    """Made-up polygons whose vertices and edges lie on cell borders, points on the same lattice."""
+    rnd = random.Random(11)
+    polys = []
+    for i in range(12):
+        cx, cy = rnd.randrange(-8, 8) / 4, rnd.randrange(-8, 8) / 4
+        ring = [(cx + round(rnd.uniform(0.5, 2) * x * 4) / 4, cy + round(rnd.uniform(0.5, 2) * y * 4) / 4)
+                for x, y in ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))]
+        hole = [(cx, cy), (cx + 0.25, cy), (cx + 0.25, cy + 0.25), (cx, cy)]
+        polys.append((i, [[*ring, ring[0]], hole] if i % 2 else [[*ring, ring[0]]]))
+    layer = spark.createDataFrame(
+        [(i, [[{"x": x, "y": y} for x, y in r] for r in rings]) for i, rings in polys],
+        "polygon_id long, rings array<array<struct<x:double,y:double>>>",
+    )
+    points = [(x / 8, y / 8) for x in range(-34, 35) for y in range(-34, 35)]
+
+    def side(ring, px, py):
+        """1 inside, 0 on the ring, -1 outside."""
+        inside = False
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+            cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+            if cross == 0 and min(x1, x2) <= px <= max(x1, x2) and min(y1, y2) <= py <= max(y1, y2):
+                return 0
+            if (y1 > py) != (y2 > py) and (cross > 0) == (y2 > y1):
+                inside = not inside
+        return 1 if inside else -1
+
+    want = [i for i, p in enumerate(points) if any(side(r[0], *p) > 0 and all(side(h, *p) < 0 for h in r[1:]) for _, r in polys)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(points)], "gbifID long, decimalLongitude double, decimalLatitude double")
+    for cell_deg in (0.5, 0.25, 2.0):
+        assert sorted(r.gbifID for r in keep_on_land(df, layer, cell_deg).collect()) == want

@@ -5,7 +5,7 @@ Taxon names, ids and lineage replies here are made up for the tests.
 
 import pytest
 
-from speciesframe.operators.taxonomy import enrich_lineage, gate_new, gate_rows, review_queue, validate_taxa
+from speciesframe.operators.taxonomy import enrich_lineage, gate_new, gate_rows, review_candidates, review_queue, validate_taxa
 from speciesframe.sources.catalog import scan_catalog
 
 TAXA = "tax_id string, accession string, species string"
@@ -89,3 +89,28 @@ def test_scan_catalog_takes_newest_annotation(spark):
     empty = spark.createDataFrame([("5", "Done", [])], schema)
     with pytest.raises(Exception, match="without annotations"):
         scan_catalog(empty).collect()
+
+
+def test_review_candidates_are_ordered_and_no_taxon_is_lost(spark):
+    """Made-up candidate lists, broken ones included."""
+    lists = {
+        "ranked": '[{"usageKey": 5, "scientificName": "b", "confidence": 80}, {"usageKey": 4, "confidence": 80, "rank": "GENUS"}, {"scientificName": "z"},'
+                  ' {"usageKey": 9, "scientificName": " é ", "confidence": 97, "matchType": "FUZZY"}, {"usageKey": 9, "scientificName": "a", "confidence": 97}]',
+        "twice": '[{"usageKey": 1}, {"usageKey": 1}]', "null": None, "empty": "[]", "object": '{"usageKey": 1}', "broken": '[{"usageKey": 1}',
+        "text": "none", "long": "[" + ",".join(f'{{"usageKey": {i}, "confidence": {i % 7}}}' for i in range(3000)) + "]",
+    }
+    columns = "tax_id string, accession string, species string, scientificName string, ena_error string, gbif_matchType string, " \
+              "gbif_acceptedUsageKey long, gbif_alternatives string, status string"
+    rows = [(k, "A", "s", "n", None, "NONE", 3, v, "to_check") for k, v in lists.items()]
+    rows += [rows[1], ("fine", "A", "s", "n", None, "EXACT", None, None, "validated")]
+    found = {}
+    for r in review_candidates(spark.createDataFrame(rows, columns)).collect():
+        found.setdefault(r.tax_id, []).append((r.position, r.candidate_usageKey, r.candidate_name, r.candidate_confidence))
+    found = {k: sorted(v, key=lambda c: c[0] or 0) for k, v in found.items()}
+    assert found.pop("long") == [(i + 1, k, None, k % 7) for i, k in enumerate(sorted(range(3000), key=lambda k: (-(k % 7), k)))]
+    nothing = [(None, None, None, None)]
+    assert found == {
+        "ranked": [(1, 9, " é ", 97), (2, 9, "a", 97), (3, 4, None, 80), (4, 5, "b", 80), (5, None, "z", None)],
+        "twice": [(1, 1, None, None), (1, 1, None, None), (2, 1, None, None), (2, 1, None, None)],
+        "null": nothing, "empty": nothing, "object": nothing, "broken": nothing, "text": nothing,
+    }
