@@ -196,6 +196,15 @@ class Cleaner:
         )
 
 
+def dataset_citations(cleaned: DataFrame) -> DataFrame:
+    """Per source dataset: distinct records and species, its licences, and records without one."""
+    return cleaned.groupBy("datasetKey").agg(
+        F.countDistinct("gbifID").alias("records"), F.countDistinct("species_key").alias("species"),
+        F.array_sort(F.collect_set("license")).alias("licenses"),
+        F.countDistinct(F.when(F.col("license").isNull(), F.col("gbifID"))).alias("without_license"),
+    )
+
+
 def retention_report(raw: DataFrame, cleaned: DataFrame, key: str = "species_key") -> DataFrame:
     """Per species key: raw rows, cleaned rows and the percentage kept (half-even, 2 places)."""
     r = raw.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("total_records"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.gtf import GTF_KEYS
-from ..sources.gtf_lines import parse_lines
+from ..functions.gtf import GTF_KEYS, attribute, attribute_pairs
+from ..sources.gtf_lines import accession_from_url, classify_lines, parse_lines
 
 GENE_COLUMNS = ("accession", "record_type", *GTF_KEYS)
 
@@ -83,6 +83,24 @@ def gtf_file_status(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return j.select("accession", "gtf_path", status.alias("status"))
 
 
+def representative_transcripts(lines: DataFrame) -> DataFrame:
+    """Per gene of each annotation file, the transcript with the longest coding sequence, ties by the lowest id.
+
+    A transcript's length is the sum of its distinct coding spans, so repeated lines count once.
+    """
+    transcript = ["gtf_url", "gene_id", "transcript_id"]
+    field = lambda i: F.get(F.split("_stripped", "\t"), F.lit(i))
+    rows = classify_lines(lines).filter(F.col("reason").isNull() & (field(2) == "CDS") & field(3).rlike("^[0-9]+$") & field(4).rlike("^[0-9]+$"))
+    rows = rows.select("gtf_url", field(3).try_cast("bigint").alias("start"), field(4).try_cast("bigint").alias("end"), attribute_pairs(field(8)).alias("_pairs"))
+    rows = rows.select("gtf_url", "start", "end", *[attribute(F.col("_pairs"), k).alias(k) for k in ("gene_id", "transcript_id", "protein_id")])
+    rows = rows.filter("gene_id is not null and transcript_id is not null and end >= start")
+    spans = rows.groupBy(*transcript, "start", "end").agg(F.min("protein_id").alias("protein_id"))
+    lengths = spans.groupBy(*transcript).agg(F.sum(F.col("end") - F.col("start") + 1).alias("cds_length"), F.min("protein_id").alias("protein_id"))
+    best = F.min(F.struct(-F.col("cds_length"), "transcript_id", "protein_id", "cds_length")).alias("_best")
+    genes = lengths.groupBy("gtf_url", "gene_id").agg(best, F.count("*").alias("transcripts"))
+    return genes.select("gtf_url", accession_from_url(F.col("gtf_url")).alias("accession"), "gene_id", "_best.transcript_id", "_best.protein_id", "_best.cds_length", "transcripts")
+
+
 def gene_biotype_counts(genes: DataFrame) -> DataFrame:
     """Per accession, record type and gene biotype: features and distinct non-null gene ids."""
     return genes.groupBy("accession", "record_type", "gene_biotype").agg(

@@ -83,9 +83,8 @@ def covered_runs(buffers: DataFrame, grids: list[tuple[float, float, float, floa
     return reduce(DataFrame.unionByName, parts)
 
 
-def annotate_climate(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...] = KEY,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per buffer and variable, the mean of cells whose centre is strictly inside the ring, in display units.
+def climate_means(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...] = KEY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per buffer and variable, the mean of the stored values of cells whose centre is strictly inside the ring.
 
     The runs of covered cells say which tiles of the raster lie under some buffer; only the cells of those
     tiles are shuffled to the join. Buffers with no valid cell keep null values.
@@ -108,7 +107,33 @@ def annotate_climate(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...]
     covered = runs.select(*key, "grid", "row", F.explode(F.sequence("first", "last")).alias("col"))
     means = covered.join(under, ["grid", "row", "col"]).groupBy(*key).pivot("variable", variables).agg(F.avg("value"))
     out = buffers.select(*key, *carry).join(means, list(key), "left")
-    return out.select(*key, *carry, *[variable_units(v, F.col(v)).alias(v) for v in variables])
+    return out.select(*key, *carry, *variables)
+
+
+def annotate_climate(buffers: DataFrame, cells: DataFrame, key: tuple[str, ...] = KEY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The means of :func:`climate_means` in display units."""
+    means = climate_means(buffers, cells, key, carry)
+    variables = means.columns[len(key) + len(carry) :]
+    return means.select(*key, *carry, *[variable_units(v, F.col(v)).alias(v) for v in variables])
+
+
+def climate_outliers(means: DataFrame, variables: list[str], fence: float = 1.5) -> DataFrame:
+    """Records of ``means`` whose value lies more than ``fence`` quartile ranges outside their species' quartiles.
+
+    One row per record and variable; ``deviation`` is the distance from the nearer quartile in quartile ranges.
+    """
+    long = means.select("species_key", "gbifID", LAT, LON, F.inline(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(v).alias("m"), variable_units(v, F.col(v)).alias("value")) for v in variables
+    ]))).filter("m is not null")
+    quartiles = long.groupBy("species_key", "variable").agg(F.percentile("m", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    q1, q3, m = F.col("q")[0], F.col("q")[1], F.col("m")
+    spread = q3 - q1
+    above, below = m > q3 + fence * spread + 1e-6, m < q1 - fence * spread - 1e-6
+    deviation = F.when(spread >= 1e-6, F.when(above, m - q3).otherwise(m - q1) / spread)
+    return long.join(quartiles, ["species_key", "variable"]).filter(above | below).select(
+        F.translate("species_key", "_", " ").alias("species"), F.col("gbifID").cast("string").alias("gbifID"), LAT, LON, "variable", "value",
+        deviation.alias("deviation"),
+    )
 
 
 def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...] = KEY, cell_deg: float = CELL_DEG,

@@ -111,6 +111,11 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str, min_uncertainty: floa
     return s.cleaner().rejects(s.raw())
 
 
+def dataset_citation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source datasets behind the cleaned occurrences, so that published results can cite them."""
+    return cl.dataset_citations(Stages(spark, tables_dir).cleaned())
+
+
 def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per species: raw rows, cleaned rows and the percentage retained."""
     s = Stages(spark, tables_dir)

@@ -80,6 +80,11 @@ def gene_biotype_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gn.gene_biotype_counts(parse_gtf(spark, tables_dir))
 
 
+def representative_transcripts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One transcript per coding gene, the longest, so that genomes can be compared with one protein per gene."""
+    return gn.representative_transcripts(Tables(spark, tables_dir).gtf_lines)
+
+
 def gtf_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Load the manifest's files into the gene annotation table and report each file's status."""
     out = output_dir or config.run_folder(spark, "gtf_load_job")

@@ -40,6 +40,15 @@ def annotate_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.climate(s.buffers())
 
 
+def climate_outliers_job(spark: SparkSession, tables_dir: str, fence: float = 1.5) -> DataFrame:
+    """Records whose climate lies far from that of their species' other records, for a review."""
+    s = SpatialStages(spark, tables_dir)
+    buffers = config.materialize(s.buffers(), "buffer_rows")
+    key = ("species_key", sp.LAT, sp.LON)
+    means = config.materialize(sp.climate_means(buffers, s.t.climate_cells, key, ("gbifID",)), "climate_means")
+    return sp.climate_outliers(means, means.columns[len(key) + 1 :], fence)
+
+
 def annotate_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Realms, biomes and ecoregions each buffer touches."""
     s = SpatialStages(spark, tables_dir)

@@ -267,3 +267,14 @@ def test_summary_keeps_accessions_without_annotations(spark, data_root):
     (found,) = spatial_plans.summary_rows(bare).collect()
     assert (found.accession, found.species, found.tax_id, found.clim_CHELSA) == (None, "A b", "7", {})
     assert found.biogeo_Ecoregion.asDict(True) == {k: {"count": 0, "values": []} for k in ("realm", "biome", "ecoregion")}
+
+
+def test_inner_points_are_dropped_before_the_hull(spark):
+    rnd = random.Random(4)
+    disc = [(r * math.cos(a), r * math.sin(a)) for r, a in ((math.sqrt(rnd.random()), rnd.uniform(0, 7)) for _ in range(4000))]
+    rows = [("Disc", x, y) for x, y in disc] + [("Line", i / 7, i / 7) for i in range(50)] + [("Same", 1.0, 2.0)] * 5
+    left = ranges.outer_points(spark.createDataFrame(rows, "species_key string, x double, y double")).toPandas()
+    n = left.groupby("species_key").size()
+    assert n["Disc"] < 400 and n["Line"] == 50 and n["Same"] == 5
+    kept = [*left[left.species_key == "Disc"][["x", "y"]].itertuples(index=False, name=None)]
+    assert hull_area_km2(kept) == pytest.approx(hull_area_km2(disc), rel=1e-12)
