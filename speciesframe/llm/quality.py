@@ -90,14 +90,19 @@ def fourier(stats: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarra
 
 
 def isotonic(score: np.ndarray, good: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Rising levels closest to ``good / count``, by pooling neighbours that are out of order."""
+    """Rising levels closest to ``good / count``, by pooling neighbours that are out of order.
+
+    One row of even odds, spread over all places, keeps the levels off 0 and 1. It is added before pooling:
+    afterwards it could put levels out of order again.
+    """
     pools: list[list[float]] = []
+    extra = 1 / max(len(count), 1)
     for g, n in zip(good, count, strict=True):
-        pools.append([g, n, 1])
+        pools.append([g + extra / 2, n + extra, 1])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             g1, n1, k1 = pools.pop()
             pools[-1] = [pools[-1][0] + g1, pools[-1][1] + n1, pools[-1][2] + k1]
-    return np.concatenate([np.full(int(k), (g + 0.5) / (n + 1)) for g, n, k in pools])
+    return np.concatenate([np.full(int(k), g / n) for g, n, k in pools])
 
 
 def fit(labelled: DataFrame) -> QualityModel:
