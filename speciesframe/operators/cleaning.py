@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..functions.geometry import haversine_m
 from ..functions.names import species_key
 from ..functions.rounding import half_even
@@ -50,7 +51,7 @@ class LandIndex:
 
     def __init__(self, land: DataFrame, cell_deg: float = CELL_DEG):
         self.cell_deg = cell_deg
-        self.index = maybe_broadcast(cell_cover(land, cell_deg).toDF("_row", "_col", "_polys"))
+        self.index = maybe_broadcast(materialize(cell_cover(land, cell_deg), "land_cells").toDF("_row", "_col", "_polys"))
 
     def flag(self, df: DataFrame, out: str = "_on_land") -> DataFrame:
         row, col = cell_of(F.col(LAT), F.col(LON), self.cell_deg)

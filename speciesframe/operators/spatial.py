@@ -146,7 +146,7 @@ def annotate_regions(buffers: DataFrame, regions: DataFrame, key: tuple[str, ...
     """
     attrs = regions.select("polygon_id", F.col("REALM").alias("_realm"), F.col("BIOME_NAME").alias("_biome"),
                            F.col("ECO_NAME").alias("_eco"))
-    cover = maybe_broadcast(cell_cover(regions, cell_deg).toDF("_row", "_col", "_polys"))
+    cover = maybe_broadcast(materialize(cell_cover(regions, cell_deg), "region_cells").toDF("_row", "_col", "_polys"))
     row, col = cell_of(F.col(LAT), F.col(LON), cell_deg)
     centre = buffers.select(*key, row.alias("_row"), col.alias("_col")).join(cover, ["_row", "_col"]).select(
         *key, F.explode(F.expr(inside_polygons_sql("_polys", LON, LAT, cell_deg))).alias("polygon_id")
