@@ -61,7 +61,7 @@ def gtf_ingest_job(spark: SparkSession, tables_dir: str, staging_path: str = "st
     run = uuid.uuid4().hex[:12]
     write_jsonl(manifest, f"{out}/gtf_manifest/{run}")
     write_jsonl(status, f"{out}/staging_status/{run}")
-    write_named_files(lines, f"{out}/{staging_path}", "text", order=("line_no",), compression="gzip")
+    write_named_files(lines, f"{out}/{staging_path}", order=("line_no",))
     return manifest
 
 

@@ -1,13 +1,15 @@
 """Round trips of the writers, the batched lookup, the snapshot log and annotation-line parsing."""
 
 import datetime as dt
+import gzip
 import os
+import time
 
 import pytest
 
 from speciesframe.operators.lookup import batched_lookup
 from speciesframe.sources.gtf_lines import parse_lines, skipped_lines
-from speciesframe.sources.io import GateLog, append_table, write_jsonl, write_per_species
+from speciesframe.sources.io import GateLog, append_table, write_jsonl, write_named_files, write_per_species
 from speciesframe.streaming.snapshot import SnapshotLog
 
 
@@ -30,6 +32,29 @@ def test_per_species_files_replace_only_their_species(spark, scratch):
     assert files == {"occ_a_b.jsonl": '{"species_key":"a_b","n":9}\n', "occ_c_d.jsonl": '{"species_key":"c_d","n":3}\n', "occ_e_f.jsonl": ""}
 
 
+def test_thousands_of_species_files_take_seconds(spark, scratch):
+    df = spark.range(6000).selectExpr("concat('s_', id % 3000) species_key", "id n")
+    start = time.monotonic()
+    write_per_species(df, f"{scratch}/raw", expected=spark.createDataFrame([("none",)], "species_key string"))
+    assert time.monotonic() - start < 60
+    files = {f: open(f"{scratch}/raw/{f}").read() for f in os.listdir(f"{scratch}/raw")}
+    assert len(files) == 3001 and files["occ_none.jsonl"] == ""
+    assert sorted(files["occ_s_7.jsonl"].splitlines()) == ['{"species_key":"s_7","n":3007}', '{"species_key":"s_7","n":7}']
+
+
+def test_named_files_keep_order_and_bytes_and_replace_checked_files(spark, scratch):
+    # Made up: bytes that are no text, and an older file with the checksum that Hadoop puts beside it.
+    rows = [("a.gz", 2, b"\xff\xfe"), ("a.gz", 1, b"one"), ("b c.txt", 1, b"new"), ("a.gz", 3, None)]
+    fs = spark._jvm.org.apache.hadoop.fs
+    old = fs.Path(f"{scratch}/out/b c.txt")
+    stream = old.getFileSystem(spark._jsc.hadoopConfiguration()).create(old)
+    stream.write(bytearray(b"older"))
+    stream.close()
+    write_named_files(spark.createDataFrame(rows, "file_name string, line_no int, value binary"), f"{scratch}/out", order=("line_no",))
+    assert gzip.open(f"{scratch}/out/a.gz").read() == b"one\n\xff\xfe\n\n"
+    assert [r.value for r in spark.read.text(f"{scratch}/out/b c.txt").collect()] == ["new"]
+
+
 def test_append_table_checks_required_fields(spark, scratch):
     schema = [("accession", "string", True), ("range_km2", "double", False)]
     rows = spark.createDataFrame([("G1", "1.5"), ("G2", None)], "accession string, range_km2 string")
