@@ -1,9 +1,8 @@
 """Format conversations as training examples, one for each assistant turn.
 
 An example is every turn before a reply as context, and the reply, on which alone the loss counts.
-Contexts of one conversation are prefixes of each other, so they are stored once: each turn gives a
-row with its formatted text and its offset, and the example of a reply reads the conversation from 0
-to the reply's end. :func:`example_texts` writes the examples out in full.
+:func:`format_turns` gives each turn its formatted text and its offset in the conversation, and
+:func:`example_texts` makes the examples from them.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, MIDDLE, END = "<|turn|>", "<|text|>", "<|end|>\n"
+# Characters of examples that are handed on together.
+BATCH = 1 << 22
+EXAMPLE = "conv_id string, position int, text string, loss_start long, loss_end long"
 DIGEST = "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -56,29 +58,56 @@ def _in_order(formatted: DataFrame) -> DataFrame:
     return ids.repartition("conv_id").sortWithinPartitions("conv_id", "position")
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
-    """Every example in full: ``conv_id, position, text, loss_start, loss_end``.
-
-    Its size grows with the square of a conversation's turns; one context at a time is in memory.
-    """
+def _examples(formatted: DataFrame) -> DataFrame:
+    """The examples of :func:`example_texts` in order, each conversation in one partition, with ids as text."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, context = None, ""
+        names = [c.split()[0] for c in EXAMPLE.split(", ")]
+        conv, position, context, rest = None, 0, "", False
+        rows, size = [], 0
+
+        def frame() -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=names).astype({"loss_start": "Int64", "loss_end": "Int64"})
+
         for batch in batches:
             for r in batch.itertuples(index=False):
-                context = (context if r.conv_id == conv else "") + r.formatted
-                conv = r.conv_id
-                if pd.notna(r.loss_start):
-                    yield pd.DataFrame([(conv, r.position, context, int(r.loss_start), int(r.loss_end))], columns=["conv_id", "position", "text", "loss_start", "loss_end"])
+                if r.conv_id != conv:
+                    if rest:
+                        rows.append((conv, position, context, None, None))
+                        size += len(context)
+                    conv, context = r.conv_id, ""
+                context += r.formatted
+                position, rest = r.position, pd.isna(r.loss_start)
+                if not rest:
+                    rows.append((conv, position, context, int(r.loss_start), int(r.loss_end)))
+                    size += len(context)
+                if size > BATCH:
+                    yield frame()
+                    rows, size = [], 0
+        if rest:
+            rows.append((conv, position, context, None, None))
+        yield frame()
 
-    out = _in_order(formatted).mapInPandas(expand, "conv_id string, position int, text string, loss_start long, loss_end long")
-    return out.withColumn("conv_id", F.expr("cast(nullif(conv_id, '') as bigint)"))
+    return _in_order(formatted).mapInPandas(expand, EXAMPLE)
+
+
+def _number_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.expr("cast(nullif(conv_id, '') as bigint)"))
+
+
+def example_texts(formatted: DataFrame) -> DataFrame:
+    """One row for each assistant turn, with its whole context: ``conv_id, position, text, loss_start, loss_end``.
+
+    Where turns follow the last reply, one more row without a loss span holds the conversation up to its end.
+    The texts' size grows with the square of a conversation's turns; few contexts at a time are in memory.
+    """
+    return _number_ids(_examples(formatted))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What formatted conversations say when read back: turns, text under the loss, and checksums.
+    """What the examples of formatted conversations say when read back: turns, text under the loss, and checksums.
 
-    Turns stream through running checksums, so a conversation of any length takes little memory.
+    An example repeats the one before it and goes on, so each turn is read where it first stands.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,17 +123,18 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 if r.conv_id != conv:
                     close()
                     conv, state = r.conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = r.formatted[len(START) : -len(END)].split(MIDDLE)
-                state[0] += 1
-                state[1].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                for turn in r.text[state[4] :].split(END)[:-1]:
+                    role, text = turn[len(START) :].split(MIDDLE)
+                    state[0] += 1
+                    state[1].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
                 if pd.notna(r.loss_start):
-                    loss = unescape(r.formatted[int(r.loss_start) - r.offset : int(r.loss_end) - r.offset])
+                    loss = unescape(r.text[int(r.loss_start) : int(r.loss_end)])
                     state[2] += len(loss)
                     state[3].update(loss.encode())
-                state[4] += len(r.formatted)
+                state[4] = len(r.text)
             yield pd.DataFrame(done, columns=names)
             done = []
         close()
         yield pd.DataFrame(done, columns=names)
 
-    return _in_order(formatted).mapInPandas(read, DIGEST).withColumn("conv_id", F.expr("cast(nullif(conv_id, '') as bigint)"))
+    return _number_ids(_examples(formatted).mapInPandas(read, DIGEST))

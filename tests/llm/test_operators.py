@@ -91,6 +91,22 @@ def test_chats_read_back(spark):
     assert chat.conversation_digests(formatted).first().loss_chars == 6
 
 
+def test_digests_are_read_from_one_example_per_reply(spark, monkeypatch):
+    # Made-up turns; the second conversation has no reply, the first goes on after its last one.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "user", "f")]
+    formatted = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    whole = {i: "".join(f"<|turn|>{r}<|text|>{t}<|end|>\n" for c, _, r, t in turns if c == i) for i in (1, 2)}
+    examples = sorted(chat.example_texts(formatted).collect())
+    assert [(r.conv_id, r.position, r.text[r.loss_start : r.loss_end] if r.loss_start else None) for r in examples] == [
+        (1, 2, "b"), (1, 4, "d"), (1, 5, None), (2, 1, None),
+    ]
+    assert all(whole[r.conv_id].startswith(r.text) for r in examples) and examples[2].text == whole[1] and examples[3].text == whole[2]
+    made, make = [], chat._examples
+    monkeypatch.setattr(chat, "_examples", lambda rows: made.append(make(rows)) or made[-1])
+    got = {r.conv_id: (r.n_turns, r.loss_chars, r.formatted_chars) for r in chat.conversation_digests(formatted).collect()}
+    assert got == {1: (5, 2, len(whole[1])), 2: (1, 0, len(whole[2]))} and made[0].count() == 4
+
+
 def test_licenses_and_urls(spark):
     docs = [(1, "x\nLicensed under the Apache License, Version 2.0.\ny", "r"), (2, "the license of birds", "r"), (3, None, "r")]
     assert [(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(docs, DOCS)).collect()] == [(1, "Apache-2.0")]
