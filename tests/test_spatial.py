@@ -86,6 +86,12 @@ def test_buffer_ring_is_geodesic_circle(spark):
             assert abs(d - r.radius_m) / r.radius_m < 1e-4
 
 
+def test_buffers_are_drawn_in_batches(spark):
+    rows = spark.createDataFrame([("A", 10.0, 20.0, 5000.0)], OCC_SCHEMA)
+    plan = uncertainty_buffers(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "transform(" not in plan
+
+
 def test_annotate_climate_matches_brute_force(spark):
     rnd = random.Random(5)
     x0, y0, dx, dy = 10.0, 20.0, 0.05, 0.05
