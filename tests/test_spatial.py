@@ -284,3 +284,12 @@ def test_inner_points_are_dropped_before_the_hull(spark):
     assert n["Disc"] < 400 and n["Line"] == 50 and n["Same"] == 5
     kept = [*left[left.species_key == "Disc"][["x", "y"]].itertuples(index=False, name=None)]
     assert hull_area_km2(kept) == pytest.approx(hull_area_km2(disc), rel=1e-12)
+
+
+def test_hulls_of_many_species_share_a_batch(spark):
+    rows = [(f"Sp_{i}", "A", "1", float(x), float(y)) for i in range(50) for x, y in ((0, 0), (0, 1 + i), (1, 0), (1, 1))]
+    found = range_estimates(spark.createDataFrame(rows, "species_key string, accession string, gbifID string, decimalLongitude double, decimalLatitude double"))
+    plan = found._jdf.queryExecution().toString()
+    assert "ArrowEvalPython" in plan and "FlatMapGroups" not in plan
+    want = {f"Sp {i}": round(hull_area_km2([(0, 0), (0, 1 + i), (1, 0), (1, 1)]), 2) for i in range(50)}
+    assert {r["species"]: r["range_km2"] for r in found.collect()} == pytest.approx(want, abs=0.011)
