@@ -9,7 +9,7 @@ import pytest
 
 from speciesframe.operators.lookup import batched_lookup
 from speciesframe.sources.gtf_lines import parse_lines, skipped_lines
-from speciesframe.sources.io import GateLog, append_table, write_jsonl, write_named_files, write_per_species
+from speciesframe.sources.io import GateLog, append_table, list_files, write_jsonl, write_named_files, write_per_species
 from speciesframe.streaming.snapshot import SnapshotLog
 
 
@@ -212,3 +212,12 @@ def test_lineage_keeps_spaces_and_refuses_text_after_the_root(spark):
     got = {r.tax_id: r for r in enrich_lineage(taxa, replies).collect()}
     assert got["1"].scientificName == got["3"].scientificName == " Foo  bar "
     assert got["2"].ena_error.startswith("Retry failed: ")
+
+
+def test_file_names_are_listed_by_a_task(spark, tmp_path):
+    for name in ("occ_a.jsonl", "occ_b.jsonl", ".occ_a.jsonl.crc", "_1-occ_c.jsonl", "other.txt"):
+        (tmp_path / name).write_text("" if name == "occ_b.jsonl" else "x")
+    found = list_files(spark, str(tmp_path), "occ_*.jsonl")
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in found.collect()) == ["occ_a.jsonl", "occ_b.jsonl"]
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert list_files(spark, str(tmp_path / "none"), "*").count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from speciesframe.functions.geometry import equal_area_xy
 from speciesframe.operators import ranges
 from speciesframe.operators.ranges import INSUFFICIENT, range_estimates, range_hull_vertices
-from speciesframe.operators.spatial import annotate_climate, annotate_regions, uncertainty_buffers
+from speciesframe.operators.spatial import annotate_climate, annotate_regions, covered_runs, uncertainty_buffers
 from speciesframe.plans import spatial as spatial_plans
 
 OCC_SCHEMA = "accession string, decimalLatitude double, decimalLongitude double, coordinateUncertaintyInMeters double"
@@ -293,3 +293,19 @@ def test_hulls_of_many_species_share_a_batch(spark):
     assert "ArrowEvalPython" in plan and "FlatMapGroups" not in plan
     want = {f"Sp {i}": round(hull_area_km2([(0, 0), (0, 1 + i), (1, 0), (1, 1)]), 2) for i in range(50)}
     assert {r["species"]: r["range_km2"] for r in found.collect()} == pytest.approx(want, abs=0.011)
+
+
+def test_rings_are_filled_in_batches_and_exactly(spark):
+    b = buffers(spark, [("A", 10.03, 20.01, 30000.0), ("B", -60.0, 179.99, 9000.0), ("C", 10.0, 20.0, 1.0)])
+    found = covered_runs(b, [(-180.0, 90.0, 0.05, 0.05), (-180.0, 90.0, 0.1, 0.07)])
+    assert "runs(ring" in found._jdf.queryExecution().toString()
+    cells = {(r["accession"], r["grid"], r["row"], c) for r in found.collect() for c in range(r["first"], r["last"] + 1)}
+    want = set()
+    for r in b.collect():
+        ring = [(p["x"], p["y"]) for p in r["ring"]]
+        for grid, (dx, dy) in enumerate(((0.05, 0.05), (0.1, 0.07))):
+            rows = range(int((90 - r["decimalLatitude"] - 1) / dy), int((90 - r["decimalLatitude"] + 1) / dy))
+            columns = range(int((r["decimalLongitude"] + 179) / dx), int((r["decimalLongitude"] + 181) / dx))
+            want |= {(r["accession"], grid, i, j) for i in rows for j in columns
+                     if ring_contains_strict(ring, -180 + (j + 0.5) * dx, 90 - (i + 0.5) * dy)}
+    assert cells == want and len(cells) > 50
