@@ -5,6 +5,8 @@ order, kept in text order; texts of few edits share sketches. Documents of equal
 the start. Those that share a sketch are linked along the order of their next sketch, so that a
 group of any size gives as many links as members, and a banded alignment confirms the links. Those to
 a sketch's lowest document come first; of the others, only those that could still join two groups follow.
+At last every pair that shares a sketch and still stands in two groups is compared, so that no link between
+groups is lost; this step grows with the square of the unlike texts under one sketch, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from speciesframe.llm.words import edit_distance, mix
 
 SKETCHES = 12
 SIMILARITY = 0.8
+# Rows of one sketch that a cell of the last comparison takes from either side.
+CELL = 250
+# Each distinct word sets one of so many 64-bit words' bits.
+BITS = 16
 _ORDERS = np.random.default_rng(3).integers(1, 1 << 63, SKETCHES).astype(np.uint64) | np.uint64(1)
 
 
@@ -69,6 +75,44 @@ def similar(links: DataFrame, sequences: DataFrame, similarity: float) -> DataFr
     return both.mapInPandas(align, "a long, b long")
 
 
+def word_bits(texts: DataFrame) -> DataFrame:
+    """``doc_id, bits``: a bit for every distinct word; a bit that another text lacks is a word that it lacks."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for words in batch["words"]:
+                bits = np.zeros(BITS * 64, np.uint8)
+                bits[np.frombuffer(words, "<u4") % (BITS * 64)] = 1
+                rows.append(np.packbits(bits).view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": rows})
+
+    return texts.select("doc_id", "words").mapInPandas(read, "doc_id long, bits array<long>")
+
+
+def pairs_apart(entries: DataFrame, label: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: all pairs under one sketch that stand in different groups and whose words may allow a link.
+
+    The rows of a frequent sketch are dealt into blocks, and every two blocks meet in a cell of their own.
+    """
+    rows = entries.select("doc_id", "n_words", "sketch").join(label, "doc_id", "left")
+    rows = materialize(rows.withColumn("group_id", F.coalesce("group_id", "doc_id")), "sketches")
+    sizes = rows.groupBy("sketch").agg(F.count("*").alias("n"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+    sizes = sizes.where("low < high").select("sketch", F.ceil(F.col("n") / CELL).cast("int").alias("blocks"))
+    rows = materialize(rows.join(sizes, "sketch"), "mixed-sketches")
+    bits = word_bits(texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    rows = rows.join(bits, "doc_id").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    every = F.explode(F.expr("sequence(0L, blocks - 1L)"))
+    one = rows.withColumn("across", every).alias("one")
+    other = rows.withColumnRenamed("block", "across").withColumn("block", every).alias("other")
+    longer = F.greatest("one.n_words", "other.n_words")
+    lacking = [sum(F.bit_count(F.expr(f"{x}.bits[{i}] & ~{y}.bits[{i}]")) for i in range(BITS)) for x, y in (("one", "other"), ("other", "one"))]
+    limit = (1 - similarity) * longer + 1e-9
+    met = one.join(other, ["sketch", "block", "across"]).where("one.doc_id < other.doc_id and one.group_id <> other.group_id")
+    met = met.where((longer - F.least("one.n_words", "other.n_words") <= limit) & (F.greatest(*lacking) <= limit))
+    return met.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id`` for every id: the lowest id of its group, its own where it stands alone.
 
@@ -90,7 +134,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     label = groups(sure)
     apart = pairs.where("not to_first").join(label.toDF("a", "group_a"), "a", "left").join(label.toDF("b", "group_b"), "b", "left")
     apart = apart.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
-    found = groups(sure.union(similar(apart, texts, similarity)))
+    sure = materialize(sure.union(similar(apart, texts, similarity)), "links")
+    rest = materialize(similar(pairs_apart(entries, groups(sure), texts, similarity), texts, similarity), "links")
+    found = groups(sure.union(rest))
     found = found.toDF("first_id", "group_id")
     of = copies.join(found, "first_id", "left").select("doc_id", F.coalesce("group_id", "first_id").alias("group_id"))
     return of.groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
